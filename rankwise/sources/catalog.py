@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from rankwise.session import warehouse_root
 
 
+FINGERPRINT_KEY = "rankwise.inputs"
+
+
 def _quote(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -53,9 +56,31 @@ class LayeredCatalog:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))
 
+    def property(self, layer: str, name: str, key: str) -> str | None:
+        """A table property, or None when the table or property is absent."""
+        if not self.exists(layer, name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(layer, name)}").collect()
+        for r in rows:
+            if r[0] == key:
+                return r[1]
+        return None
+
+    def fingerprint(self, layer: str, name: str) -> str | None:
+        """The input fingerprint recorded when the table was last published."""
+        return self.property(layer, name, FINGERPRINT_KEY)
+
     def publish(self, df: DataFrame, layer: str, name: str, comment: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``layer.name`` and return the stored table."""
+                partition_by: list[str] | None = None,
+                fingerprint: str | None = None,
+                properties: dict[str, str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``layer.name`` and return the stored table.
+
+        With a ``fingerprint`` of the inputs, a table already published from
+        the same inputs is kept as it is (a rerun changes nothing).
+        """
+        if fingerprint is not None and self.fingerprint(layer, name) == fingerprint:
+            return self.read(layer, name)
         self.ensure_schema(layer)
         version = f"{self.root}/{layer}.db/{name}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
         writer = df.write.format("parquet").mode("errorifexists")
@@ -66,10 +91,18 @@ class LayeredCatalog:
         parts = ""
         if partition_by:
             parts = "PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ") "
+        tags = dict(properties or {})
+        if fingerprint is not None:
+            tags[FINGERPRINT_KEY] = fingerprint
+        props = ""
+        if tags:
+            props = " TBLPROPERTIES (" + ", ".join(
+                f"'{_quote(k)}' = '{_quote(v)}'" for k, v in sorted(tags.items())) + ")"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
             f"CREATE TABLE {qualified} ({schema_ddl(df.schema)}) USING parquet {parts}"
-            f"COMMENT '{_quote(comment)}' LOCATION '{_quote(version)}'")
+            f"COMMENT '{_quote(comment)}' LOCATION '{_quote(version)}'"
+            f"{props}")
         if partition_by:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.read(layer, name)
