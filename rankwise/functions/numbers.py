@@ -32,13 +32,23 @@ def trim_spaces(c: Column | str) -> Column:
 
 def is_readable(text: Column | str) -> Column:
     """True when the text reads as a finite decimal number; false otherwise."""
-    return F.coalesce(trim_spaces(text).rlike(DECIMAL_PATTERN), F.lit(False))
+    return parse_decimal(text).isNotNull()
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """The text as an exact decimal, or null when it is unreadable."""
+    """The text as an exact decimal, or null when it is unreadable.
+
+    Equivalent to matching ``DECIMAL_PATTERN`` and casting, without a regular
+    expression per value: ``translate`` confirms that the trimmed text holds
+    only ASCII digits and ``+ - . e E``; over that alphabet the decimal cast
+    accepts exactly the pattern's language (sign, digits with an optional
+    point, optional exponent) and yields null for anything else, or for a
+    value beyond the exact type's range.
+    """
     t = trim_spaces(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(EXACT_DECIMAL))
+    symbols = F.translate(t, "0123456789", "")
+    plain = F.translate(symbols, "+-.eE", "") == F.lit("")
+    return F.when(plain, t.try_cast(EXACT_DECIMAL))
 
 
 def parse_rank(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators.conform import clean_rows, conform
+from rankwise.operators.conform import candidate_periods, clean_rows, conform
 from rankwise.sources.landing import TableFolder, raw_unified
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
@@ -34,6 +34,15 @@ def panel_from_landing(spark: SparkSession, source_dir: str,
     return conform(raw_unified(folder, spec), folder.read("name_variants"), spec)
 
 
+def panel_and_periods(spark: SparkSession, source_dir: str,
+                      spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataFrame, list[int]]:
+    """The panel and its distinct periods (from a cheap pass, see
+    ``candidate_periods``)."""
+    folder = table_folder(spark, source_dir)
+    unified = raw_unified(folder, spec)
+    return conform(unified, folder.read("name_variants"), spec), candidate_periods(unified, spec)
+
+
 # Landing rows of the three layouts in common text columns (DuckDB).
 RAW_UNIFIED_SQL = """
 SELECT TRY_CAST(regexp_extract(source_file, '([0-9]+)', 1) AS INTEGER) AS year,

@@ -25,11 +25,10 @@ from rankwise.operators import reports
 from rankwise.operators.conform import conform
 from rankwise.plans.common import PANEL_SQL, RAW_UNIFIED_SQL, table_folder, with_panel
 from rankwise.sources.catalog import LayeredCatalog
-from rankwise.sources.landing import load_layout, unify
+from rankwise.sources.landing import check_layout, files_per_frame, first_number, load_layout, unify
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 S = DEFAULT_SPEC
-MAX_FILES = 100_000
 
 PANEL_TABLE = "panel"
 GOLD_TABLES = {
@@ -44,50 +43,6 @@ def _digest(*parts: object) -> str:
     return hashlib.sha1(repr(parts).encode("utf-8")).hexdigest()
 
 
-def files_per_table(frames: list[DataFrame]) -> list[dict[str, int]]:
-    """Per landing frame: its source files and their row counts.
-
-    One aggregate over the ``source_file`` column only (column-pruned and
-    combined map-side); the result is bounded by the number of files.
-    """
-    out = []
-    for df in frames:
-        rows = (df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-                .limit(MAX_FILES + 1).collect())
-        if len(rows) > MAX_FILES:
-            raise ValueError(f"more than {MAX_FILES} source files in one landing table")
-        out.append({r["source_file"]: r["n"] for r in rows})
-    return out
-
-
-def _year_of(source_file: str) -> int | None:
-    digits = ""
-    for ch in source_file or "":
-        if ch.isdigit():
-            digits += ch
-        elif digits:
-            break
-    return int(digits) if digits else None
-
-
-def check_layout(frames: list[DataFrame], files: list[dict[str, int]],
-                 layout: dict[int, dict[str, str]]) -> None:
-    """Fail, naming year and column, when a table holding a year's rows lacks
-    a column that the year's layout map names."""
-    problems = []
-    for df, fmap in zip(frames, files):
-        years = {_year_of(f) for f in fmap}
-        for y in sorted(y for y in years if y is not None):
-            if y not in layout:
-                problems.append(f"year {y}: no layout map")
-                continue
-            for canonical, raw in sorted(layout[y].items()):
-                if raw not in df.columns:
-                    problems.append(f"year {y}: column {raw} ({canonical}) is missing")
-    if problems:
-        raise ValueError("landing layout check failed: " + "; ".join(problems))
-
-
 def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: DataFrame,
                  catalog: LayeredCatalog, layer: str = "bronze") -> list[tuple[int, str]]:
     """Publish one raw table per year; return (year, table name) pairs.
@@ -98,13 +53,13 @@ def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: D
     get an empty table with that year's layout.
     """
     layout = load_layout(layout_columns)
-    files = files_per_table(frames)
-    years = set(layout) | {_year_of(f) for fm in files for f in fm if _year_of(f) is not None}
+    files = files_per_frame(frames)
+    years = set(layout) | {first_number(f) for fm in files for f in fm if first_number(f) is not None}
     written = []
     for y in sorted(years):
         parts, fp = [], []
         for i, (df, fm) in enumerate(zip(frames, files)):
-            names = sorted(f for f in fm if _year_of(f) == y)
+            names = sorted(f for f in fm if first_number(f) == y)
             if names:
                 parts.append(sanitize_columns(df.where(F.col("source_file").isin(names))
                                               .withColumn("year", F.lit(y))))
@@ -152,8 +107,7 @@ def write_silver(frames: list[DataFrame], layout_columns: DataFrame, variants: D
                  spec: PanelSpec = DEFAULT_SPEC, layer: str = "silver") -> DataFrame:
     """Validate the layout, conform and publish the panel."""
     layout = load_layout(layout_columns, spec)
-    check_layout(frames, files_per_table(frames), layout)
-    panel = conform(unify(frames, layout, spec), variants, spec)
+    panel = conform(unify(frames, layout, spec, files_per_frame(frames)), variants, spec)
     return catalog.publish(panel, layer, PANEL_TABLE,
                            "Conformed panel: one row per area and year, ten fixed columns",
                            fingerprint=fingerprint)
@@ -223,8 +177,9 @@ def panel_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     back and return each year's row count.  A filter on year prunes to that
     year's partition folder; each publish replaces every partition."""
     folder = table_folder(spark, source_dir)
+    frames = folder.landing()
     layout = load_layout(folder.read("layout_columns"))
-    panel = conform(unify(folder.landing(), layout), folder.read("name_variants"))
+    panel = conform(unify(frames, layout, files=files_per_frame(frames)), folder.read("name_variants"))
     stored = LayeredCatalog(spark).publish(
         panel, "silver", "panel_by_year", "Conformed panel partitioned by year", partition_by=[S.period])
     return (stored.groupBy(S.period).agg(F.count(F.lit(1)).alias("row_count"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import movers, prompts, reports
-from rankwise.plans.common import exact_mean_sql, panel_from_landing, table_folder, with_panel
+from rankwise.plans.common import exact_mean_sql, panel_and_periods, table_folder, with_panel
 from rankwise.plans.reports import DELTAS_CTES
 from rankwise.spec import DEFAULT_SPEC, END_PERIOD, START_PERIOD
 
@@ -30,25 +30,24 @@ def with_region(panel: DataFrame, directory: DataFrame) -> DataFrame:
     return panel.join(regions, S.entity, "inner")
 
 
-def _regional(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    panel = panel_from_landing(spark, source_dir)
-    return panel, with_region(panel, table_folder(spark, source_dir).read("place_directory"))
+def _regional(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, list[int]]:
+    panel, periods = panel_and_periods(spark, source_dir)
+    return panel, with_region(panel, table_folder(spark, source_dir).read("place_directory")), periods
 
 
 def region_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region and year: exact mean score and number of areas."""
-    _, rp = _regional(spark, source_dir)
+    _, rp, _ = _regional(spark, source_dir)
     return reports.period_summary(rp, by=BY)
 
 
 def region_factor_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region and year: exact mean of each of the six factors."""
-    _, rp = _regional(spark, source_dir)
+    _, rp, _ = _regional(spark, source_dir)
     return reports.factor_averages(rp, keys=["region", S.period])
 
 
-def _region_deltas(panel: DataFrame, rp: DataFrame) -> DataFrame:
-    periods = reports.panel_periods(panel)
+def _region_deltas(panel: DataFrame, rp: DataFrame, periods: list[int]) -> DataFrame:
     deltas = movers.rank_delta(panel, periods, START_PERIOD, END_PERIOD)
     labels = rp.select(S.entity, "region").dropDuplicates([S.entity])
     return deltas.join(labels, S.entity, "inner").select(
@@ -72,13 +71,13 @@ def region_top_decliners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_frequent_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region, the eight areas most often ranked five or better."""
-    _, rp = _regional(spark, source_dir)
+    _, rp, _ = _regional(spark, source_dir)
     return movers.frequent_leaders(rp, 5, 8, by=BY)
 
 
 def region_payload_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel, rp = _regional(spark, source_dir)
-    deltas = _region_deltas(panel, rp)
+    panel, rp, periods = _regional(spark, source_dir)
+    deltas = _region_deltas(panel, rp, periods)
     return prompts.prompt_payload(
         reports.period_summary(rp, by=BY),
         movers.top_improvers(deltas, 5, by=BY),
@@ -92,8 +91,8 @@ def region_prompt_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payload_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel = panel_from_landing(spark, source_dir)
-    deltas = movers.rank_delta(panel, reports.panel_periods(panel), START_PERIOD, END_PERIOD)
+    panel, periods = panel_and_periods(spark, source_dir)
+    deltas = movers.rank_delta(panel, periods, START_PERIOD, END_PERIOD)
     return prompts.prompt_payload(
         reports.period_summary(panel), movers.top_improvers(deltas, 5),
         movers.top_decliners(deltas, 5), movers.frequent_leaders(panel, 5, 8))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import movers, reports
-from rankwise.plans.common import exact_mean_sql, panel_from_landing, table_folder, with_panel
+from rankwise.plans.common import (exact_mean_sql, panel_and_periods, panel_from_landing,
+                                   table_folder, with_panel)
 from rankwise.spec import DEFAULT_SPEC, END_PERIOD, START_PERIOD
 
 S = DEFAULT_SPEC
@@ -54,8 +55,8 @@ def rank_audit_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per area: its years and whether it is present in every panel year."""
-    panel = panel_from_landing(spark, source_dir)
-    return reports.panel_completeness(panel, reports.panel_periods(panel))
+    panel, periods = panel_and_periods(spark, source_dir)
+    return reports.panel_completeness(panel, periods)
 
 
 def directory_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,13 +67,13 @@ def directory_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rank_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranks 2015-2019 of every area present in all panel years."""
-    panel = panel_from_landing(spark, source_dir)
-    return movers.rank_matrix(panel, reports.panel_periods(panel), MATRIX_PERIODS)
+    panel, periods = panel_and_periods(spark, source_dir)
+    return movers.rank_matrix(panel, periods, MATRIX_PERIODS)
 
 
 def _deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel = panel_from_landing(spark, source_dir)
-    return movers.rank_delta(panel, reports.panel_periods(panel), START_PERIOD, END_PERIOD)
+    panel, periods = panel_and_periods(spark, source_dir)
+    return movers.rank_delta(panel, periods, START_PERIOD, END_PERIOD)
 
 
 def rank_delta(spark: SparkSession, source_dir: str) -> DataFrame:

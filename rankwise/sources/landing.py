@@ -100,17 +100,116 @@ def _mapped_text(df: DataFrame, period: Column, canonical: str,
     return missing if expr is None else expr.otherwise(missing)
 
 
+def first_number(name: str | None) -> int | None:
+    """The first run of digits in a file name, as an int (driver side)."""
+    digits = ""
+    for ch in name or "":
+        if ch in "0123456789":
+            digits += ch
+        elif digits:
+            break
+    return int(digits) if digits else None
+
+
+def files_per_frame(frames: list[DataFrame], max_files: int = 100_000) -> list[dict[str, int]]:
+    """Per frame: its source files and their row counts, in one job.
+
+    Reads only the dictionary-encoded ``source_file`` column, combined
+    map-side; the result is bounded by the number of files (checked).
+    """
+    counts = None
+    for i, df in enumerate(frames):
+        c = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit(i))
+        counts = c if counts is None else counts.unionByName(c)
+    rows = counts.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        raise ValueError(f"more than {max_files} source files")
+    out: list[dict[str, int]] = [{} for _ in frames]
+    for r in rows:
+        out[r["t"]][r["source_file"]] = r["n"]
+    return out
+
+
+def check_layout(frames: list[DataFrame], files: list[dict[str, int]],
+                 layout: dict[int, dict[str, str]], spec: PanelSpec = DEFAULT_SPEC) -> None:
+    """Fail, naming period and column, when a frame holding a period's rows
+    lacks a column that the period's layout map names."""
+    problems = []
+    for df, fmap in zip(frames, files):
+        if spec.period not in df.columns:
+            problems += [f"source file {f!r} names no year" for f in sorted(map(str, fmap))
+                         if first_number(f) is None]
+        for p in sorted({first_number(f) for f in fmap} - {None}):
+            if p not in layout:
+                problems.append(f"year {p}: no layout map")
+                continue
+            for canonical in spec.mapped:
+                raw = layout[p].get(canonical)
+                if raw is None:
+                    problems.append(f"year {p}: no column mapped to {canonical}")
+                elif raw not in df.columns:
+                    problems.append(f"year {p}: column {raw} ({canonical}) is missing")
+    if problems:
+        raise ValueError("landing layout check failed: " + "; ".join(problems))
+
+
+def _known_projection(df: DataFrame, fmap: dict[str, int], layout: dict[int, dict[str, str]],
+                      spec: PanelSpec) -> list[Column]:
+    """Projection of a frame whose files (hence periods) are known and valid.
+
+    The period is a literal lookup by file name; a canonical column is a
+    plain column reference when all the frame's periods map it to the same
+    raw column, else a CASE on the period.
+    """
+    by_file = {f: first_number(f) for f in fmap}
+    periods = sorted(set(by_file.values()) - {None})
+    if spec.period in df.columns:
+        period = F.col(spec.period).cast("int")
+    elif len(periods) == 1 and None not in by_file.values():
+        period = F.lit(periods[0])
+    else:
+        pairs = [x for f, p in sorted(by_file.items()) if p is not None for x in (F.lit(f), F.lit(p))]
+        period = (F.try_element_at(F.create_map(*pairs), F.col("source_file")) if pairs
+                  else F.lit(None).cast("int"))
+    cols = [period.alias(spec.period), F.col("source_file"), F.col("landed_at")]
+    for canonical in spec.mapped:
+        raws = {layout[p][canonical] for p in periods}
+        if len(raws) == 1:
+            value = F.col(f"`{raws.pop()}`").cast("string")
+        elif not raws:
+            value = F.lit(None).cast("string")
+        else:
+            value = None
+            for p in periods:
+                branch = F.col(f"`{layout[p][canonical]}`").cast("string")
+                value = (F.when(period == p, branch) if value is None
+                         else value.when(period == p, branch))
+        cols.append(value.alias(spec.text_column(canonical)))
+    return cols
+
+
 def unify(frames: list[DataFrame], layout: dict[int, dict[str, str]],
-          spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+          spec: PanelSpec = DEFAULT_SPEC, files: list[dict[str, int]] | None = None) -> DataFrame:
     """Stack landing frames into common text columns, without cleaning.
 
     Output: period, source_file, landed_at and one ``*_text`` column per
     canonical measure, each the unchanged text of its mapped column.  Every
     row is kept, repeats included.  Each frame is one projection, and the
     union adds no shuffle.
+
+    With ``files`` (from ``files_per_frame``; batch inputs) the layout is
+    checked up front and each projection is plain column references.
+    Without it (streams) the period is read from each row's file name and
+    every mapped column is a CASE on the period that raises, naming period
+    and column, if a row's period maps to a column the frame lacks.
     """
+    if files is not None:
+        check_layout(frames, files, layout, spec)
     parts = []
-    for df in frames:
+    for i, df in enumerate(frames):
+        if files is not None:
+            parts.append(df.select(*_known_projection(df, files[i], layout, spec)))
+            continue
         period = period_column(df, spec)
         cols = [period.alias(spec.period), F.col("source_file"), F.col("landed_at")]
         for canonical in spec.mapped:
@@ -125,4 +224,5 @@ def unify(frames: list[DataFrame], layout: dict[int, dict[str, str]],
 def raw_unified(folder: TableFolder, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The three landing tables as one table of common text columns."""
     layout = load_layout(folder.read("layout_columns"), spec)
-    return unify(folder.landing(), layout, spec)
+    frames = folder.landing()
+    return unify(frames, layout, spec, files_per_frame(frames))
