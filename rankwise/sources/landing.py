@@ -100,6 +100,12 @@ def _mapped_text(df: DataFrame, period: Column, canonical: str,
     return missing if expr is None else expr.otherwise(missing)
 
 
+def _passthrough(df: DataFrame) -> list[Column]:
+    """``source_file`` and ``landed_at``, or typed nulls for frames without them."""
+    return [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+            for c, t in (("source_file", "string"), ("landed_at", "timestamp"))]
+
+
 def first_number(name: str | None) -> int | None:
     """The first run of digits in a file name, as an int (driver side)."""
     digits = ""
@@ -171,7 +177,7 @@ def _known_projection(df: DataFrame, fmap: dict[str, int], layout: dict[int, dic
         pairs = [x for f, p in sorted(by_file.items()) if p is not None for x in (F.lit(f), F.lit(p))]
         period = (F.try_element_at(F.create_map(*pairs), F.col("source_file")) if pairs
                   else F.lit(None).cast("int"))
-    cols = [period.alias(spec.period), F.col("source_file"), F.col("landed_at")]
+    cols = [period.alias(spec.period), *_passthrough(df)]
     for canonical in spec.mapped:
         raws = {layout[p][canonical] for p in periods}
         if len(raws) == 1:
@@ -211,7 +217,7 @@ def unify(frames: list[DataFrame], layout: dict[int, dict[str, str]],
             parts.append(df.select(*_known_projection(df, files[i], layout, spec)))
             continue
         period = period_column(df, spec)
-        cols = [period.alias(spec.period), F.col("source_file"), F.col("landed_at")]
+        cols = [period.alias(spec.period), *_passthrough(df)]
         for canonical in spec.mapped:
             cols.append(_mapped_text(df, period, canonical, layout).alias(spec.text_column(canonical)))
         parts.append(df.select(*cols))

@@ -1,0 +1,97 @@
+"""Every job with reference SQL matches DuckDB over the same tables.
+
+The odd tables carry nulls, repeated rows and repeated keys; the sf0.001
+tables are a clean small scale.  Rows are compared as multisets with exact
+values (means are computed exactly on both sides).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from rankwise.plans import curation, layers, quality, regions, reports, snapshots
+from rankwise.streaming import jobs as streams
+from tests.compare import assert_same
+from tests.conftest import duck
+
+CASES = [
+    (quality, "raw_unified", "RAW_UNIFIED_QUERY_SQL"),
+    (quality, "name_cleanup", None),
+    (quality, "conform_rejects", None),
+    (quality, "duplicate_keys_report", None),
+    (quality, "layout_check", None),
+    (quality, "numeric_parse_audit", None),
+    (layers, "silver_conform", None),
+    (layers, "bronze_ingest", None),
+    (layers, "gold_refresh", None),
+    (layers, "layered_refresh", None),
+    (layers, "panel_partitioned_write", None),
+    (reports, "top10_per_year", None),
+    (reports, "rankings_over_time", None),
+    (reports, "avg_score_per_year", None),
+    (reports, "factor_averages_per_year", None),
+    (reports, "year_summary", None),
+    (reports, "panel_profile", None),
+    (reports, "top_by_score_per_year", None),
+    (reports, "rank_audit_per_year", None),
+    (reports, "panel_completeness", None),
+    (reports, "directory_mismatches", None),
+    (reports, "rank_matrix", None),
+    (reports, "rank_delta", None),
+    (reports, "top_improvers", None),
+    (reports, "top_decliners", None),
+    (reports, "frequent_leaders", None),
+    (regions, "region_year_summary", None),
+    (regions, "region_factor_averages", None),
+    (regions, "region_rank_delta", None),
+    (regions, "region_top_improvers", None),
+    (regions, "region_top_decliners", None),
+    (regions, "region_frequent_leaders", None),
+    (regions, "region_prompt_payload", None),
+    (regions, "prompt_payload", None),
+    (curation, "reply_parse", None),
+    (curation, "validated_picks", None),
+    (curation, "unmatched_picks", None),
+    (curation, "numbered_insights", None),
+    (curation, "curation_from_replies", None),
+    (curation, "curation_coverage", None),
+    (curation, "model_reply_quality", None),
+    (curation, "curated_top_countries", None),
+    (curation, "curated_trends", None),
+    (curation, "curated_factor_averages", None),
+    (curation, "curated_country_count", None),
+    (curation, "insights_list", None),
+    (curation, "dashboard_refresh", None),
+    (snapshots, "panel_snapshot_as_of", None),
+    (streams, "landing_stream_ingest", None),
+    (streams, "landing_arrivals_daily", None),
+    (streams, "panel_stream_upsert", None),
+    (streams, "reply_stream_quarantine", None),
+]
+
+
+@pytest.mark.parametrize("module,name,sql_name", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_on_odd_tables(spark, odd_dir, module, name, sql_name):
+    sql = getattr(module, sql_name or f"{name.upper()}_SQL")
+    df = getattr(module, name)(spark, odd_dir)
+    assert_same(df, duck(odd_dir), sql)
+
+
+SMALL = ["top10_per_year", "avg_score_per_year", "rank_delta", "top_improvers",
+         "region_prompt_payload", "reply_parse", "curation_from_replies", "panel_profile"]
+
+
+@pytest.mark.parametrize("name", SMALL)
+def test_matches_reference_at_smallest_scale(spark, sf_tiny, name):
+    module = next(m for m, n, _ in CASES if n == name)
+    df = getattr(module, name)(spark, sf_tiny)
+    assert_same(df, duck(sf_tiny), getattr(module, f"{name.upper()}_SQL"))
+
+
+def test_sorted_reports_come_back_in_order(spark, odd_dir):
+    con = duck(odd_dir)
+    assert_same(reports.top10_per_year(spark, odd_dir), con, reports.TOP10_PER_YEAR_SQL, ordered=True)
+    assert_same(reports.rankings_over_time(spark, odd_dir), con, reports.RANKINGS_OVER_TIME_SQL,
+                ordered=True)
+    assert_same(reports.top_improvers(spark, odd_dir), con, reports.TOP_IMPROVERS_SQL, ordered=True)
+    assert_same(curation.insights_list(spark, odd_dir), con, curation.INSIGHTS_LIST_SQL, ordered=True)
