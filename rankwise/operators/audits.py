@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.functions.numbers import is_padded, is_readable
-from rankwise.operators.conform import canonical_names
+from rankwise.operators.conform import TRIMMED, canonical_names, read_values
 from rankwise.sources.landing import period_column
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
@@ -30,27 +30,39 @@ def name_cleanup(unified: DataFrame, variants: DataFrame, directory: DataFrame,
                     F.coalesce(F.col("__listed"), F.lit(False)).alias("listed")))
 
 
-def conform_rejects(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Landing rows that conforming drops before deduplication, with reason."""
-    return (cleaned.where(F.col("reason").isNotNull())
+def conform_rejects(unified: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Landing rows that conforming drops before deduplication, with reason.
+
+    No name lookup is needed: only a null landed name gives a null name.
+    """
+    return (read_values(unified, spec).where(F.col("reason").isNotNull())
             .select(spec.period, "source_file", "landed_at",
                     spec.text_column(spec.entity), spec.text_column(spec.rank),
                     spec.text_column(spec.score), "reason"))
 
 
-def duplicate_keys(cands: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def duplicate_keys(unified: DataFrame, variants: DataFrame,
+                   spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys delivered more than once among candidate rows.
 
-    n_versions counts distinct (rank, score, factors) with nulls equal, done
-    as a two-level aggregate (per key and version, then per key), each
-    combined map-side, so a hot key never sits in one task as raw rows.
+    n_versions counts distinct (rank, score, factors) with nulls equal.
+    Rows are first counted per (trimmed name, period, version), combined
+    map-side, so a hot name never reaches a shuffle or the variant lookup as
+    raw rows; the lookup runs on those counts, which are then merged per
+    canonical key and version, and per key.
     """
     keys = [spec.entity, spec.period]
     version = [spec.rank, *spec.measures]
-    per_version = cands.groupBy(*keys, *version).agg(
+    cands = read_values(unified, spec).where(F.col("reason").isNull())
+    per_name = cands.groupBy(TRIMMED, spec.period, *version).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"))
+    named = canonical_names(per_name, F.col(TRIMMED), variants, spec.entity)
+    per_version = named.groupBy(*keys, *version).agg(
+        F.sum("n").alias("n"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"))
     per_key = per_version.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),

@@ -44,6 +44,28 @@ def canonical_names(df: DataFrame, name_col: Column, variants: DataFrame,
             .drop(key, "__canonical"))
 
 
+TRIMMED = "trimmed_name"
+
+
+def read_values(unified: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Landed rows with rank and measures read from text, the name trimmed of
+    spaces (``trimmed_name``) and ``reason``, the first broken rule or null.
+
+    No lookup is needed for the reason: a cleaned name is null exactly when
+    the landed name is null (trimming and the variant lookup never give null).
+    """
+    values = {TRIMMED: trim_spaces(spec.text_column(spec.entity)),
+              spec.rank: parse_rank(spec.text_column(spec.rank))}
+    for m in spec.measures:
+        values[m] = parse_measure(spec.text_column(m), spec.scale)
+    read = unified.withColumns(values)
+    reason = (F.when(F.col(TRIMMED).isNull(), F.lit("missing_country"))
+              .when(F.col(spec.score).isNull(), F.lit("missing_score"))
+              .when(F.col(spec.rank).isNull(), F.lit("missing_rank"))
+              .when(F.col(spec.rank) < 1, F.lit("rank_below_1")))
+    return read.withColumn("reason", reason)
+
+
 def clean_rows(unified: DataFrame, variants: DataFrame,
                spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Landed rows with the ten panel columns read from their texts.
@@ -51,17 +73,11 @@ def clean_rows(unified: DataFrame, variants: DataFrame,
     Keeps the period, ``source_file``, ``landed_at`` and text columns, and
     adds ``reason``: the first of missing_country, missing_score,
     missing_rank and rank_below_1 that applies, or null for a candidate row.
+    This joins every row to the variant table; jobs that reduce rows first
+    (``conform``, ``duplicate_keys``) look names up after reducing instead.
     """
-    named = canonical_names(unified, F.col(spec.text_column(spec.entity)), variants, spec.entity)
-    values = {spec.rank: parse_rank(spec.text_column(spec.rank))}
-    for m in spec.measures:
-        values[m] = parse_measure(spec.text_column(m), spec.scale)
-    cleaned = named.withColumns(values)
-    reason = (F.when(F.col(spec.entity).isNull(), F.lit("missing_country"))
-              .when(F.col(spec.score).isNull(), F.lit("missing_score"))
-              .when(F.col(spec.rank).isNull(), F.lit("missing_rank"))
-              .when(F.col(spec.rank) < 1, F.lit("rank_below_1")))
-    return cleaned.withColumn("reason", reason)
+    return canonical_names(read_values(unified, spec), F.col(TRIMMED), variants,
+                           spec.entity).drop(TRIMMED)
 
 
 def candidate_filter(spec: PanelSpec = DEFAULT_SPEC) -> Column:
@@ -136,5 +152,17 @@ def dedup_panel(cands: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
 
 def conform(unified: DataFrame, variants: DataFrame,
             spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Conform unified landing rows into the panel."""
-    return dedup_panel(candidates(clean_rows(unified, variants, spec)), spec)
+    """Conform unified landing rows into the panel.
+
+    Two-level deduplication: first per (trimmed name, period), which collapses
+    an area's repeated deliveries map-side before any join; then the variant
+    lookup on those few rows; then per (canonical name, period), which merges
+    variant spellings.  Keeping the first row is associative, so this equals
+    one deduplication after a row-level lookup, and the lookup never sees a
+    hot name's raw rows.
+    """
+    cands = read_values(unified, spec).where(F.col("reason").isNull())
+    values = [spec.rank, *spec.measures]
+    per_name = keep_first(cands, [TRIMMED, spec.period], silver_order(spec), values)
+    named = canonical_names(per_name, F.col(TRIMMED), variants, spec.entity)
+    return dedup_panel(named, spec)

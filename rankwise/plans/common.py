@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators.conform import candidate_periods, clean_rows, conform
+from rankwise.operators.conform import candidate_periods, conform
 from rankwise.sources.landing import TableFolder, raw_unified
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
@@ -22,11 +22,6 @@ def unified_rows(spark: SparkSession, source_dir: str, spec: PanelSpec = DEFAULT
     return raw_unified(table_folder(spark, source_dir), spec)
 
 
-def cleaned_rows(spark: SparkSession, source_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    folder = table_folder(spark, source_dir)
-    return clean_rows(raw_unified(folder, spec), folder.read("name_variants"), spec)
-
-
 def panel_from_landing(spark: SparkSession, source_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The conformed panel computed from the landing tables of a folder."""

@@ -23,10 +23,15 @@ def test_no_python_evaluation_outside_model_calls(spark, sf_small):
         assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_panel_has_one_row_shuffle(spark, sf_small):
+def test_panel_reduces_rows_before_the_name_lookup(spark, sf_small):
     plan = plan_of(panel_from_landing(spark, sf_small))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
-    assert "partial_min" in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^,]+),", plan)
+    assert len(exchanges) == 2, plan
+    assert exchanges[0].startswith("country") and exchanges[1].startswith("trimmed_name"), exchanges
+    assert plan.count("partial_min") == 2
+    # The lookup join's streamed side is the per-name aggregate, not the scan.
+    join = plan[plan.index("HashJoin"):]
+    assert join.index("SortAggregate") < join.index("Scan parquet"), plan
 
 
 def test_scans_prune_columns(spark, sf_small):
