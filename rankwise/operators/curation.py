@@ -51,15 +51,36 @@ def picks_exploded(parsed: DataFrame) -> DataFrame:
             .select("reply_id", (F.col("pos") + 1).cast("int").alias("position"), "name"))
 
 
-def panel_names(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    return panel.select(F.col(spec.entity).alias("name")).distinct()
+def _name_matches(picks: DataFrame, panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Distinct picked names, each flagged ``exact`` (equals a panel entity)
+    and ``loose`` (equal after trimming spaces and lower-casing both sides).
+
+    Names are made distinct before they meet the panel, so a name picked by
+    many replies is one row in these joins; the panel side is reduced to the
+    picked names by semi-joins whose build side is the (smaller) name list.
+    """
+    names = picks.select("name").distinct()
+    exact = (panel.select(F.col(spec.entity).alias("name"))
+             .join(names, "name", "left_semi").distinct()
+             .withColumn("exact", F.lit(True)))
+    keys = names.select(F.lower(F.trim("name")).alias("__k")).distinct()
+    loose = (panel.select(F.lower(F.trim(F.col(spec.entity))).alias("__k"))
+             .join(keys, "__k", "left_semi").distinct()
+             .withColumn("loose", F.lit(True)))
+    return (names.join(exact, "name", "left")
+            .withColumn("__k", F.lower(F.trim("name")))
+            .join(loose, "__k", "left")
+            .select("name", F.coalesce("exact", F.lit(False)).alias("exact"),
+                    F.coalesce("loose", F.lit(False)).alias("loose")))
 
 
 def validated_picks(parsed: DataFrame, panel: DataFrame,
                     spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Picks equal to some panel entity exactly (semi-join), repeats kept."""
+    """Picks equal to some panel entity exactly, in reply order, repeats kept."""
     picks = picks_exploded(parsed)
-    return (picks.join(panel.select(F.col(spec.entity).alias("name")), "name", "left_semi")
+    exact = (picks.select("name").distinct()
+             .join(panel.select(F.col(spec.entity).alias("name")), "name", "left_semi"))
+    return (picks.join(exact, "name", "left_semi")
             .select("reply_id", "position", F.col("name").alias(spec.entity)))
 
 
@@ -68,13 +89,9 @@ def unmatched_picks(parsed: DataFrame, panel: DataFrame,
     """Picks matching no panel entity, flagged when they match after trimming
     spaces and lower-casing both sides."""
     picks = picks_exploded(parsed)
-    misses = picks.join(panel.select(F.col(spec.entity).alias("name")), "name", "left_anti")
-    loose = (panel.select(F.lower(F.trim(F.col(spec.entity))).alias("__k")).distinct()
-             .withColumn("__hit", F.lit(True)))
-    return (misses.withColumn("__k", F.lower(F.trim("name")))
-            .join(loose, "__k", "left")
-            .select("reply_id", "position", "name",
-                    F.coalesce(F.col("__hit"), F.lit(False)).alias("near_match")))
+    flags = _name_matches(picks, panel, spec)
+    return (picks.join(flags.where(~F.col("exact")), "name")
+            .select("reply_id", "position", "name", F.col("loose").alias("near_match")))
 
 
 def curate(parsed: DataFrame, panel: DataFrame, model_of: DataFrame,
