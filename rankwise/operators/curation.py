@@ -99,12 +99,12 @@ def curate(parsed: DataFrame, panel: DataFrame, model_of: DataFrame,
     """Every panel row of each validly picked entity, once per reply, stamped
     with the reply's model as ``selected_by``.
 
-    ``model_of`` maps reply_id to model_name.  The distinct (reply, entity)
-    picks are joined to the panel on the entity; the planner broadcasts the
-    picks only when their measured size allows it.
+    ``model_of`` maps reply_id to model_name.  The distinct (reply, name)
+    picks are equi-joined to the panel on the entity, which both keeps only
+    exact matches and fetches their rows, so the panel is read once; the
+    planner broadcasts the picks only when their measured size allows it.
     """
-    chosen = (validated_picks(parsed, panel, spec)
-              .select("reply_id", spec.entity).distinct()
+    chosen = (picks_exploded(parsed).select("reply_id", F.col("name").alias(spec.entity)).distinct()
               .join(model_of.select("reply_id", F.col("model_name").alias("selected_by")), "reply_id"))
     return chosen.join(panel, spec.entity).select("reply_id", *spec.columns, "selected_by")
 
@@ -117,23 +117,35 @@ def number_insights(parsed: DataFrame, model_of: DataFrame) -> DataFrame:
             .select("reply_id", (F.col("pos") + 1).cast("long").alias("rank"), "insight", "llm_model"))
 
 
-def reply_coverage(parsed: DataFrame, replies: DataFrame, valid: DataFrame,
-                   curated: DataFrame, insights: DataFrame) -> DataFrame:
-    """Per reply: status, picks, valid picks, curated rows and insights."""
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("reply_id").agg(F.count(F.lit(1)).alias(name))
+def reply_coverage(parsed: DataFrame, replies: DataFrame, panel: DataFrame,
+                   spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per reply: status, picks, valid picks, curated rows and insights.
 
+    The panel is read once: its rows are counted per entity for the distinct
+    picked names only.  A reply's valid picks are its picks with a count;
+    its curated rows are the counts summed over its distinct valid names
+    (every panel row of each picked entity, once per reply); its insights are
+    the length of its parsed list.
+    """
+    picks = picks_exploded(parsed)
+    names = picks.select("name").distinct()
+    rows_per_name = (panel.groupBy(F.col(spec.entity).alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
+                     .join(names, "name", "left_semi"))
+    per_pair = (picks.join(rows_per_name, "name", "left")
+                .groupBy("reply_id", "name")
+                .agg(F.count(F.lit(1)).alias("times"), F.max("n_rows").alias("n_rows")))
+    per_reply = per_pair.groupBy("reply_id").agg(
+        F.sum(F.when(F.col("n_rows").isNotNull(), F.col("times"))).alias("n_valid_picks"),
+        F.sum("n_rows").alias("n_curated_rows"))
     base = replies.select("reply_id", "prompt_group").join(
-        parsed.select("reply_id", "status", "picks"), "reply_id", "left")
-    out = (base.join(counted(valid, "n_valid_picks"), "reply_id", "left")
-           .join(counted(curated, "n_curated_rows"), "reply_id", "left")
-           .join(counted(insights, "n_insights"), "reply_id", "left"))
+        parsed.select("reply_id", "status", "picks", "insights"), "reply_id", "left")
     parsed_ok = F.col("status") == PARSED
-    return out.select(
+    return base.join(per_reply, "reply_id", "left").select(
         "reply_id", "prompt_group", "status",
         F.when(parsed_ok, F.size("picks")).otherwise(0).cast("long").alias("n_picks"),
         *[F.when(parsed_ok, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("long").alias(c)
-          for c in ("n_valid_picks", "n_curated_rows", "n_insights")])
+          for c in ("n_valid_picks", "n_curated_rows")],
+        F.when(parsed_ok, F.size("insights")).otherwise(0).cast("long").alias("n_insights"))
 
 
 def reply_quality(parsed: DataFrame) -> DataFrame:

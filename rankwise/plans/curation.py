@@ -67,11 +67,8 @@ def _curated(spark: SparkSession, source_dir: str, parsed: DataFrame | None = No
 
 def curation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reply: picks, matched picks, curated rows and insights."""
-    parsed = _parsed(spark, source_dir)
-    panel = panel_from_landing(spark, source_dir)
-    replies = _replies(spark, source_dir)
-    return C.reply_coverage(parsed, replies, C.validated_picks(parsed, panel),
-                            C.curate(parsed, panel, replies), C.number_insights(parsed, replies))
+    return C.reply_coverage(_parsed(spark, source_dir), _replies(spark, source_dir),
+                            panel_from_landing(spark, source_dir))
 
 
 def model_reply_quality(spark: SparkSession, source_dir: str) -> DataFrame:
