@@ -80,33 +80,6 @@ def clean_rows(unified: DataFrame, variants: DataFrame,
                            spec.entity).drop(TRIMMED)
 
 
-def candidate_filter(spec: PanelSpec = DEFAULT_SPEC) -> Column:
-    """On unified text columns: true exactly for rows that survive cleaning.
-
-    A cleaned name is null only when the landed name is null (trimming and
-    the variant lookup never produce null), so no lookup is needed here.
-    """
-    rank = parse_rank(spec.text_column(spec.rank))
-    return (F.col(spec.text_column(spec.entity)).isNotNull()
-            & parse_measure(spec.text_column(spec.score), spec.scale).isNotNull()
-            & rank.isNotNull() & (rank >= 1))
-
-
-def candidate_periods(unified: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                      max_periods: int = 10_000) -> list[int]:
-    """The periods the panel will have, read to the driver (bounded, checked).
-
-    Equal to the panel's distinct periods, but computed from one filtered
-    scan of the text columns with a partial aggregate: no lookup join and no
-    deduplication shuffle of rows.
-    """
-    rows = (unified.where(candidate_filter(spec)).select(spec.period).distinct()
-            .limit(max_periods + 1).collect())
-    if len(rows) > max_periods:
-        raise ValueError(f"more than {max_periods} periods")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
 def candidates(cleaned: DataFrame) -> DataFrame:
     """Rows that pass every rule (before deduplication)."""
     return cleaned.where(F.col("reason").isNull())

@@ -7,9 +7,13 @@ independently what each job returns and are used by the tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators.conform import candidate_periods, conform
+from rankwise.operators.conform import conform
+from rankwise.operators.reports import panel_periods
+from rankwise.session import checkpoint_root
 from rankwise.sources.landing import TableFolder, raw_unified
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
@@ -29,13 +33,33 @@ def panel_from_landing(spark: SparkSession, source_dir: str,
     return conform(raw_unified(folder, spec), folder.read("name_variants"), spec)
 
 
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a DataFrame reading it back.
+
+    Cuts the lineage: later uses read the written files (with column pruning
+    and filter pushdown) instead of recomputing the plan, and a lost executor
+    costs a re-read, not a recomputation from the sources.  Each call writes a
+    new folder; nothing is overwritten.
+    """
+    path = f"{checkpoint_root(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialized_panel(spark: SparkSession, source_dir: str,
+                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The panel computed once and written to the shared checkpoint folder,
+    for jobs that use it several times (it is far smaller than the landing
+    data it is computed from)."""
+    return materialize(spark, panel_from_landing(spark, source_dir, spec), "panel")
+
+
 def panel_and_periods(spark: SparkSession, source_dir: str,
                       spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataFrame, list[int]]:
-    """The panel and its distinct periods (from a cheap pass, see
-    ``candidate_periods``)."""
-    folder = table_folder(spark, source_dir)
-    unified = raw_unified(folder, spec)
-    return conform(unified, folder.read("name_variants"), spec), candidate_periods(unified, spec)
+    """The materialized panel and its distinct periods (read from it)."""
+    panel = materialized_panel(spark, source_dir, spec)
+    return panel, panel_periods(panel, spec)
 
 
 # Landing rows of the three layouts in common text columns (DuckDB).

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import curation as C
-from rankwise.plans.common import PANEL_SQL, exact_mean_sql, panel_from_landing, table_folder
+from rankwise.plans.common import PANEL_SQL, exact_mean_sql, materialized_panel, panel_from_landing, table_folder
 from rankwise.sources.catalog import LayeredCatalog
 
 REPLY_KEEP = ["prompt_group", "model_name", "requested_at", "finish_reason", "reply_text"]
@@ -52,7 +52,7 @@ def validated_picks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_picks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Picked names matching no panel area, flagged if a loose match exists."""
-    return C.unmatched_picks(_parsed(spark, source_dir), panel_from_landing(spark, source_dir))
+    return C.unmatched_picks(_parsed(spark, source_dir), materialized_panel(spark, source_dir))
 
 
 def numbered_insights(spark: SparkSession, source_dir: str) -> DataFrame:

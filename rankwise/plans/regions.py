@@ -75,8 +75,14 @@ def region_frequent_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return movers.frequent_leaders(rp, 5, 8, by=BY)
 
 
-def region_payload_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel, rp, periods = _regional(spark, source_dir)
+def region_payload_frame(spark: SparkSession, source_dir: str,
+                         panel: DataFrame | None = None) -> DataFrame:
+    """Payload rows per region; pass ``panel`` to reuse a materialized one."""
+    if panel is None:
+        panel, rp, periods = _regional(spark, source_dir)
+    else:
+        rp = with_region(panel, table_folder(spark, source_dir).read("place_directory"))
+        periods = reports.panel_periods(panel)
     deltas = _region_deltas(panel, rp, periods)
     return prompts.prompt_payload(
         reports.period_summary(rp, by=BY),
@@ -90,8 +96,13 @@ def region_prompt_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     return region_payload_frame(spark, source_dir)
 
 
-def payload_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel, periods = panel_and_periods(spark, source_dir)
+def payload_frame(spark: SparkSession, source_dir: str,
+                  panel: DataFrame | None = None) -> DataFrame:
+    """The single payload row; pass ``panel`` to reuse a materialized one."""
+    if panel is None:
+        panel, periods = panel_and_periods(spark, source_dir)
+    else:
+        periods = reports.panel_periods(panel)
     deltas = movers.rank_delta(panel, periods, START_PERIOD, END_PERIOD)
     return prompts.prompt_payload(
         reports.period_summary(panel), movers.top_improvers(deltas, 5),
