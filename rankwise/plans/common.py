@@ -1,6 +1,6 @@
 """Shared steps of the jobs: reading a folder of tables and building the panel.
 
-The reference SQL constants in ``rankwise.plans`` are written for DuckDB with
+The expected-result SQL constants in ``rankwise.plans`` are written for DuckDB with
 each table of the folder registered as a view under its name.  They state
 independently what each job returns and are used by the tests.
 """

@@ -27,7 +27,7 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.parse_replies(_replies(spark, source_dir), keep=REPLY_KEEP)
 
 
-def _contract(parsed: DataFrame) -> DataFrame:
+def _reply_columns(parsed: DataFrame) -> DataFrame:
     return parsed.select("reply_id", "status", "picks", "insights", "reasoning")
 
 
@@ -36,7 +36,7 @@ def reply_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     status of parsed, error or no_reply.  The parse is stored as
     ``gold.parsed_replies`` and the stored table is returned."""
     stored = store_parsed(spark, source_dir)
-    return _contract(stored)
+    return _reply_columns(stored)
 
 
 def store_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------
+# ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 _WS = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
 

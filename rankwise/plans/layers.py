@@ -192,7 +192,7 @@ def read_panel_year(spark: SparkSession, year: int) -> DataFrame:
             .where(F.col(S.period) == year).select(*S.columns))
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------
+# ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 SILVER_CONFORM_SQL = PANEL_SQL
 

@@ -124,7 +124,7 @@ def region_prompt_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return prompts.render_prompt(region_payload_frame(spark, source_dir), by=BY)
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------
+# ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 _RP = """,
 rp AS (SELECT p.*, d.region FROM panel p JOIN place_directory d ON p.country = d.country

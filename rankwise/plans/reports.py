@@ -96,7 +96,7 @@ def frequent_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return movers.frequent_leaders(panel_from_landing(spark, source_dir), 5, 8)
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------
+# ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 TOP10_PER_YEAR_SQL = with_panel("""
 SELECT year, country, happiness_rank, happiness_score FROM panel

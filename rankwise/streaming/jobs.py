@@ -182,7 +182,7 @@ def reply_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(bad_out)
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------
+# ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 LANDING_STREAM_INGEST_SQL = RAW_UNIFIED_SQL
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB over the same tables.
+"""Every job with expected-result SQL matches DuckDB over the same tables.
 
 The odd tables carry nulls, repeated rows and repeated keys; the sf0.001
 tables are a clean small scale.  Rows are compared as multisets with exact
@@ -71,7 +71,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_on_odd_tables(spark, odd_dir, module, name, sql_name):
+def test_matches_expected_sql_on_odd_tables(spark, odd_dir, module, name, sql_name):
     sql = getattr(module, sql_name or f"{name.upper()}_SQL")
     df = getattr(module, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), sql)
@@ -82,7 +82,7 @@ SMALL = ["top10_per_year", "avg_score_per_year", "rank_delta", "top_improvers",
 
 
 @pytest.mark.parametrize("name", SMALL)
-def test_matches_reference_at_smallest_scale(spark, sf_tiny, name):
+def test_matches_expected_sql_at_smallest_scale(spark, sf_tiny, name):
     module = next(m for m, n, _ in CASES if n == name)
     df = getattr(module, name)(spark, sf_tiny)
     assert_same(df, duck(sf_tiny), getattr(module, f"{name.upper()}_SQL"))
