@@ -19,6 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ from rankwise.session import warehouse_root
 
 
 FINGERPRINT_KEY = "rankwise.inputs"
+SWAP_ATTEMPTS = 3
 
 
 def _quote(s: str) -> str:
@@ -98,11 +100,17 @@ class LayeredCatalog:
         if tags:
             props = " TBLPROPERTIES (" + ", ".join(
                 f"'{_quote(k)}' = '{_quote(v)}'" for k, v in sorted(tags.items())) + ")"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(
-            f"CREATE TABLE {qualified} ({schema_ddl(df.schema)}) USING parquet {parts}"
-            f"COMMENT '{_quote(comment)}' LOCATION '{_quote(version)}'"
-            f"{props}")
+        create = (f"CREATE TABLE {qualified} ({schema_ddl(df.schema)}) USING parquet {parts}"
+                  f"COMMENT '{_quote(comment)}' LOCATION '{_quote(version)}'{props}")
+        for attempt in range(SWAP_ATTEMPTS):
+            # Another publisher may create the table between drop and create.
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            try:
+                self.spark.sql(create)
+                break
+            except AnalysisException:
+                if attempt == SWAP_ATTEMPTS - 1:
+                    raise
         if partition_by:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.read(layer, name)
