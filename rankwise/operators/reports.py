@@ -1,7 +1,8 @@
 """Report operators over the panel.
 
-All of them are filters, projections and grouped aggregates; sorts are the
-last step only.  Means use ``rankwise.functions.means`` so that rounding is
+All of them are filters, projections, grouped aggregates and windows over
+bounded groups; sorts are the last step only.  Means use
+``rankwise.functions.means`` so that rounding is
 exact and identical on every engine.
 """
 
@@ -99,6 +100,26 @@ def top_by_score_per_period(panel: DataFrame, k: int = 10,
             .orderBy(spec.period, "position"))
 
 
+def score_rank_gaps(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per panel row: its rank by score within the period (1 + rows with a
+    strictly higher score, so ties share a rank) and ``rank_gap``, the stored
+    rank minus that rank.
+
+    Rows are counted per (period, score) first; the running count runs over
+    distinct scores only (at most 10**scale values per unit of score range),
+    and is joined back on (period, score), so no task holds a period's rows.
+    """
+    per_score = panel.groupBy(spec.period, spec.score).agg(F.count(F.lit(1)).alias("__n"))
+    higher = (Window.partitionBy(spec.period).orderBy(F.desc(spec.score))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_score.select(
+        spec.period, spec.score,
+        (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).cast("long").alias("score_rank"))
+    return (panel.join(ranks, [spec.period, spec.score])
+            .select(spec.period, spec.entity, spec.rank, spec.score, "score_rank",
+                    (F.col(spec.rank) - F.col("score_rank")).cast("long").alias("rank_gap")))
+
+
 def rank_audit(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per period: rows, rank range, distinct ranks, tied rows, unused ranks.
 

@@ -53,6 +53,12 @@ def rank_audit_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.rank_audit(panel_from_landing(spark, source_dir))
 
 
+def rank_score_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per panel row: its rank by score in its year and the gap to the stored
+    rank, to audit published ranks against scores."""
+    return reports.score_rank_gaps(panel_from_landing(spark, source_dir))
+
+
 def panel_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per area: its years and whether it is present in every panel year."""
     panel, periods = panel_and_periods(spark, source_dir)
@@ -142,6 +148,14 @@ FROM (SELECT *, count(*) OVER (PARTITION BY year, happiness_rank) AS n_same FROM
 GROUP BY year ORDER BY year
 """)
 
+RANK_SCORE_GAPS_SQL = with_panel("""
+SELECT year, country, happiness_rank, happiness_score,
+       rank() OVER (PARTITION BY year ORDER BY happiness_score DESC) AS score_rank,
+       CAST(happiness_rank - rank() OVER (PARTITION BY year ORDER BY happiness_score DESC) AS BIGINT)
+         AS rank_gap
+FROM panel
+""")
+
 PANEL_COMPLETENESS_SQL = with_panel("""
 SELECT country, count(*) AS n_years, string_agg(CAST(year AS VARCHAR), ',' ORDER BY year) AS years,
        count(*) = (SELECT count(DISTINCT year) FROM panel) AS complete

@@ -34,6 +34,7 @@ CASES = [
     (reports, "panel_profile", None),
     (reports, "top_by_score_per_year", None),
     (reports, "rank_audit_per_year", None),
+    (reports, "rank_score_gaps", None),
     (reports, "panel_completeness", None),
     (reports, "directory_mismatches", None),
     (reports, "rank_matrix", None),

@@ -117,3 +117,10 @@ def test_curation_keeps_pick_order_and_repeats(spark):
     ins = [(r["rank"], r["insight"], r["llm_model"]) for r in
            curation.number_insights(parsed, replies).orderBy("rank").collect()]
     assert ins == [(1, "i1", "m1"), (2, "i2", "m1")]
+
+
+def test_score_ranks_share_ties(spark):
+    p = panel_of(spark, [(2015, "a", 3, 9.0), (2015, "b", 1, 9.0), (2015, "c", 2, 7.5), (2016, "a", 1, 1.0)])
+    got = {(r["year"], r["country"]): (r["score_rank"], r["rank_gap"])
+           for r in reports.score_rank_gaps(p).collect()}
+    assert got == {(2015, "a"): (1, 2), (2015, "b"): (1, 0), (2015, "c"): (3, -1), (2016, "a"): (1, 0)}
