@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators.conform import conform
 from rankwise.operators.reports import panel_periods
-from rankwise.session import checkpoint_root
-from rankwise.sources.landing import TableFolder, raw_unified
+from rankwise.session import checkpoint_root, source_token
+from rankwise.sources.catalog import LayeredCatalog
+from rankwise.sources.landing import TableFolder, inventory, load_layout, raw_unified, unify
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 
+PANEL_LAYER = "silver"
+
+
 def table_folder(spark: SparkSession, source_dir: str) -> TableFolder:
     return TableFolder(spark, source_dir)
 
@@ -49,10 +53,27 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def materialized_panel(spark: SparkSession, source_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The panel computed once and written to the shared checkpoint folder,
-    for jobs that use it several times (it is far smaller than the landing
-    data it is computed from)."""
-    return materialize(spark, panel_from_landing(spark, source_dir, spec), "panel")
+    """The conformed panel of a folder, stored once per version of its inputs.
+
+    The panel is published as ``silver.panel_<token of the folder>`` together
+    with an identity of every input file (path, size, modification time of
+    the landing, variant and layout files), which one job computes alongside
+    the landing file list.  While the inputs are unchanged, every job reads
+    the stored panel, far smaller than the landing data, instead of
+    recomputing it; any changed, added or removed file rebuilds it.
+    """
+    folder = table_folder(spark, source_dir)
+    frames = folder.landing()
+    variants = folder.read("name_variants")
+    layout_columns = folder.read("layout_columns")
+    files, identity = inventory(frames, [variants, layout_columns])
+    layout = load_layout(layout_columns, spec)
+    panel = conform(unify(frames, layout, spec, files), variants, spec)
+    fingerprint = None if identity is None else f"{identity}:{spec!r}"
+    return LayeredCatalog(spark).publish(
+        panel, PANEL_LAYER, f"panel_{source_token(source_dir)}",
+        "Conformed panel of one landing folder, kept per version of its input files",
+        fingerprint=fingerprint)
 
 
 def panel_and_periods(spark: SparkSession, source_dir: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import curation as C
-from rankwise.plans.common import PANEL_SQL, exact_mean_sql, materialized_panel, panel_from_landing, table_folder
+from rankwise.plans.common import PANEL_SQL, exact_mean_sql, materialized_panel, table_folder
 from rankwise.sources.catalog import LayeredCatalog
 
 REPLY_KEEP = ["prompt_group", "model_name", "requested_at", "finish_reason", "reply_text"]
@@ -47,7 +47,7 @@ def store_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validated_picks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Picked names that exist in the panel, in reply order, repeats kept."""
-    return C.validated_picks(_parsed(spark, source_dir), panel_from_landing(spark, source_dir))
+    return C.validated_picks(_parsed(spark, source_dir), materialized_panel(spark, source_dir))
 
 
 def unmatched_picks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,13 +62,13 @@ def numbered_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _curated(spark: SparkSession, source_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     parsed = parsed if parsed is not None else _parsed(spark, source_dir)
-    return C.curate(parsed, panel_from_landing(spark, source_dir), _replies(spark, source_dir))
+    return C.curate(parsed, materialized_panel(spark, source_dir), _replies(spark, source_dir))
 
 
 def curation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reply: picks, matched picks, curated rows and insights."""
     return C.reply_coverage(_parsed(spark, source_dir), _replies(spark, source_dir),
-                            panel_from_landing(spark, source_dir))
+                            materialized_panel(spark, source_dir))
 
 
 def model_reply_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def curation_from_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the stored model replies into the curated table: every panel row
     of each validly picked area, once per reply, with the picking model.
     Also stores the parse, the insights and the quarantine."""
-    return store_curation(spark, _replies(spark, source_dir), panel_from_landing(spark, source_dir))
+    return store_curation(spark, _replies(spark, source_dir), materialized_panel(spark, source_dir))
 
 
 DASHBOARD = {

@@ -25,7 +25,7 @@ from rankwise.operators import reports
 from rankwise.operators.conform import conform
 from rankwise.plans.common import PANEL_SQL, RAW_UNIFIED_SQL, table_folder, with_panel
 from rankwise.sources.catalog import LayeredCatalog
-from rankwise.sources.landing import check_layout, files_per_frame, first_number, load_layout, unify
+from rankwise.sources.landing import files_per_frame, first_number, load_layout, unify
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 S = DEFAULT_SPEC

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import movers, reports
-from rankwise.plans.common import (exact_mean_sql, panel_and_periods, panel_from_landing,
+from rankwise.plans.common import (exact_mean_sql, materialized_panel, panel_and_periods,
                                    table_folder, with_panel)
 from rankwise.spec import DEFAULT_SPEC, END_PERIOD, START_PERIOD
 
@@ -15,48 +15,48 @@ MATRIX_PERIODS = [2015, 2016, 2017, 2018, 2019]
 
 def top10_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel rows whose stored rank is 10 or better, by year, rank, country."""
-    return reports.top_ranked_per_period(panel_from_landing(spark, source_dir), 10)
+    return reports.top_ranked_per_period(materialized_panel(spark, source_dir), 10)
 
 
 def rankings_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored rank and score of every area in every year it appears."""
-    return reports.rank_history(panel_from_landing(spark, source_dir))
+    return reports.rank_history(materialized_panel(spark, source_dir))
 
 
 def avg_score_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact mean score per year, rounded half-up to 3 decimals."""
-    return reports.avg_score_per_period(panel_from_landing(spark, source_dir))
+    return reports.avg_score_per_period(materialized_panel(spark, source_dir))
 
 
 def factor_averages_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact mean of each of the six factors per year (nulls skipped)."""
-    return reports.factor_averages(panel_from_landing(spark, source_dir))
+    return reports.factor_averages(materialized_panel(spark, source_dir))
 
 
 def year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: average score and number of areas (feeds the prompt)."""
-    return reports.period_summary(panel_from_landing(spark, source_dir))
+    return reports.period_summary(materialized_panel(spark, source_dir))
 
 
 def panel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: panel rows, distinct areas, covered years."""
-    return reports.panel_profile(panel_from_landing(spark, source_dir))
+    return reports.panel_profile(materialized_panel(spark, source_dir))
 
 
 def top_by_score_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the ten highest scores (a true limit; ranks not trusted)."""
-    return reports.top_by_score_per_period(panel_from_landing(spark, source_dir), 10)
+    return reports.top_by_score_per_period(materialized_panel(spark, source_dir), 10)
 
 
 def rank_audit_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: rank range, ties and unused rank numbers."""
-    return reports.rank_audit(panel_from_landing(spark, source_dir))
+    return reports.rank_audit(materialized_panel(spark, source_dir))
 
 
 def rank_score_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per panel row: its rank by score in its year and the gap to the stored
     rank, to audit published ranks against scores."""
-    return reports.score_rank_gaps(panel_from_landing(spark, source_dir))
+    return reports.score_rank_gaps(materialized_panel(spark, source_dir))
 
 
 def panel_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def panel_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def directory_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel areas not listed in the area directory."""
-    panel = panel_from_landing(spark, source_dir)
+    panel = materialized_panel(spark, source_dir)
     return reports.directory_mismatches(panel, table_folder(spark, source_dir).read("place_directory"))
 
 
@@ -99,7 +99,7 @@ def top_decliners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight areas most often ranked five or better."""
-    return movers.frequent_leaders(panel_from_landing(spark, source_dir), 5, 8)
+    return movers.frequent_leaders(materialized_panel(spark, source_dir), 5, 8)
 
 
 # ---- Expected-result SQL (DuckDB) ------------------------------------------

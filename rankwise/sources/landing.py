@@ -8,8 +8,10 @@ canonical measure.  Columns are always bound by name, never by position.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +138,47 @@ def files_per_frame(frames: list[DataFrame], max_files: int = 100_000) -> list[d
     return out
 
 
+def _file_identity(df: DataFrame, tag: str, with_source: bool) -> DataFrame:
+    """Per physical input file of ``df``: its path, size and modification time
+    (Spark's ``_metadata`` columns), with row counts per ``source_file``."""
+    meta = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").cast("string").alias("mtime")]
+    source = F.col("source_file") if with_source else F.lit(None).cast("string")
+    return (df.groupBy(source.alias("source_file"), *meta).agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("tag", F.lit(tag)))
+
+
+def inventory(frames: list[DataFrame], others: list[DataFrame] | None = None,
+              max_files: int = 100_000) -> tuple[list[dict[str, int]], str | None]:
+    """Each frame's source files with row counts, and an identity of every
+    physical input file (path, size, modification time) of ``frames`` and
+    ``others``, from one job.
+
+    The identity changes whenever an input file is added, removed or
+    rewritten, so it can key results derived from these inputs.  It is None
+    when an input is not a file source.
+    """
+    others = others or []
+    try:
+        parts = [_file_identity(df, f"f{i}", True) for i, df in enumerate(frames)]
+        parts += [_file_identity(df, f"o{i}", False) for i, df in enumerate(others)]
+    except AnalysisException:
+        return files_per_frame(frames, max_files), None
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    rows = allp.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        raise ValueError(f"more than {max_files} input files")
+    files: list[dict[str, int]] = [{} for _ in frames]
+    for r in rows:
+        if r["tag"].startswith("f"):
+            fm = files[int(r["tag"][1:])]
+            fm[r["source_file"]] = fm.get(r["source_file"], 0) + r["n"]
+    identity = sorted((r["tag"], r["path"], r["size"], r["mtime"], r["source_file"], r["n"]) for r in rows)
+    return files, hashlib.sha1(repr(identity).encode("utf-8")).hexdigest()
+
+
 def check_layout(frames: list[DataFrame], files: list[dict[str, int]],
                  layout: dict[int, dict[str, str]], spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Fail, naming period and column, when a frame holding a period's rows

@@ -109,3 +109,24 @@ def test_streams_read_folders_of_files(spark, only_2015):
     assert rows.select("year").distinct().collect()[0][0] == 2015
     days = streams.landing_arrivals_daily(spark, only_2015)
     assert days.agg(F.sum("n_rows")).collect()[0][0] == rows.count()
+
+
+def test_stored_panel_is_reused_until_an_input_file_changes(spark, odd_dir):
+    from rankwise.plans.common import materialized_panel
+    from rankwise.session import source_token
+    dst = _copy_folder(spark, odd_dir, tempfile.mkdtemp(prefix="rankwise-inputs-"))
+    catalog = LayeredCatalog(spark)
+    name = f"panel_{source_token(dst)}"
+    first = materialized_panel(spark, dst).count()
+    where = catalog.location("silver", name)
+    assert materialized_panel(spark, dst).count() == first
+    assert catalog.location("silver", name) == where
+    # A late delivery lands as a new file: one invented area for 2015.
+    late = TableFolder(spark, dst).read("landing_layout_a").limit(1).withColumn(
+        "Country", F.lit("Newly Listed Area")).withColumn("Happiness_Rank", F.lit("7")).withColumn(
+        "Happiness_Score", F.lit("5.5")).withColumn("source_file", F.lit("2015.csv"))
+    late.write.mode("append").parquet(f"{dst}/landing_layout_a.parquet")
+    again = materialized_panel(spark, dst)
+    assert catalog.location("silver", name) != where
+    assert again.where(F.col("country") == "Newly Listed Area").count() == 1
+    assert again.count() == first + 1
