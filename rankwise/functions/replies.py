@@ -45,9 +45,16 @@ def object_span(text: Column) -> Column:
     return F.regexp_extract(text, OBJECT_SPAN, 0)
 
 
-def parse_object(span: Column) -> Column:
-    """The span parsed as exactly one strict JSON object (a VARIANT), or null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
+def parse_wrapped(span: Column) -> Column:
+    """The span inside ``[`` and ``]`` parsed as strict JSON (a VARIANT), or
+    null.  The wrapper makes trailing text or a second object invalid."""
+    return F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
+
+
+def single_object(span: Column, wrapped: Column) -> Column:
+    """The one object of a parsed wrapper, or null unless the span was
+    exactly one JSON object.  Pass column references: each input is used
+    several times."""
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     ok = (F.length(span) > 0) & (F.size(items) == 1) & \

@@ -31,8 +31,13 @@ def parse_replies(replies: DataFrame, text: str = "reply_text",
     parsed.
     """
     keep = keep or []
-    obj = R.parse_object(R.object_span(R.strip_fences(F.col(text))))
-    staged = replies.select("reply_id", *keep, F.col(text).isNull().alias("__null"), obj.alias("__obj"))
+    # One projection per step, so each reply is scanned and parsed once.
+    spans = replies.select("reply_id", *keep, F.col(text).isNull().alias("__null"),
+                           R.object_span(R.strip_fences(F.col(text))).alias("__span"))
+    wrapped = spans.select("reply_id", *keep, "__null", "__span",
+                           R.parse_wrapped(F.col("__span")).alias("__wrapped"))
+    staged = wrapped.select("reply_id", *keep, "__null",
+                            R.single_object(F.col("__span"), F.col("__wrapped")).alias("__obj"))
     status = (F.when(F.col("__null"), F.lit(NO_REPLY))
               .when(F.col("__obj").isNull(), F.lit(ERROR)).otherwise(F.lit(PARSED)))
     ok = F.col("__obj").isNotNull()
