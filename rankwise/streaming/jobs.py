@@ -20,6 +20,7 @@ different inputs never mix.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from rankwise.operators.curation import PARSED, parse_replies
 from rankwise.plans.common import CLEANED_ROWS_SQL, RAW_UNIFIED_SQL, table_folder
 from rankwise.plans.curation import PARSED_REPLIES_SQL
 from rankwise.session import checkpoint_root, source_token, warehouse_root
-from rankwise.sources.catalog import LayeredCatalog
+from rankwise.sources.catalog import FINGERPRINT_KEY, LayeredCatalog
 from rankwise.sources.landing import LANDING_TABLES, TableFolder, load_layout, unify
 from rankwise.spec import DEFAULT_SPEC
 
@@ -133,13 +134,49 @@ def upsert_panel(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     return stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
+def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
+                     fingerprint: str, properties: dict[str, str]) -> None:
+    """Upsert ``updates`` into a table partitioned by year, rewriting only the
+    years they touch.
+
+    Each touched year is merged (stored rows of that year whose key is not
+    updated, plus the updates) into a fresh folder, and the year's partition is
+    repointed to it; other years keep their files.  The years touched by one
+    batch are few (bounded by the number of periods) and read to the driver.
+    Replaying a batch repeats the same merge, so the result is unchanged.
+    """
+    spark = catalog.spark
+    if not catalog.exists(LAYER, table):
+        catalog.publish(updates, LAYER, table, UPSERT_COMMENT, partition_by=[S.period],
+                        fingerprint=fingerprint, properties=properties)
+        return
+    qualified = catalog.table_name(LAYER, table)
+    base = catalog.location(LAYER, table)
+    years = sorted(r[0] for r in updates.select(S.period).distinct().collect())
+    for year in years:
+        fresh = updates.where(F.col(S.period) == year)
+        stored = catalog.read(LAYER, table).where(F.col(S.period) == year)
+        merged = upsert_panel(stored.select(*fresh.columns), fresh).drop(S.period)
+        folder = f"{base}/{S.period}={year}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(folder)
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({S.period}={year}) "
+                  f"LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {qualified} PARTITION ({S.period}={year}) SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{FINGERPRINT_KEY}' = '{fingerprint}')")
+    spark.catalog.refreshTable(f"{LAYER}.{table}")
+
+
+UPSERT_COMMENT = "Panel maintained by upserting streamed landing rows, partitioned by year"
+
+
 def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge streamed landing rows into a stored panel keyed by (area, year):
     the latest landed row wins, ties broken by the conforming order.
 
     The streaming aggregate keeps the best row per key in the state store
     (combined map-side per batch); each batch's changed keys replace their
-    stored rows, so the table never holds a key twice.
+    stored rows in the years they touch, so the table never holds a key twice
+    and a batch rewrites only its own years.
     """
     folder = table_folder(spark, source_dir)
     layout = load_layout(folder.read("layout_columns"))
@@ -156,13 +193,10 @@ def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         fp = f"batch-{batch_id}"
         if catalog.fingerprint(LAYER, table) == fp:
             return
-        stored = catalog.read(LAYER, table) if catalog.exists(LAYER, table) else None
-        catalog.publish(upsert_panel(stored, batch), LAYER, table,
-                        "Panel maintained by upserting streamed landing rows", fingerprint=fp,
-                        properties={CHECKPOINT_KEY: ckpt})
+        merge_into_years(catalog, table, batch, fp, {CHECKPOINT_KEY: ckpt})
 
     _run(best.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(merge))
-    return catalog.read(LAYER, table)
+    return catalog.read(LAYER, table).select(*S.columns, "landed_at")
 
 
 def reply_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,3 +130,37 @@ def test_stored_panel_is_reused_until_an_input_file_changes(spark, odd_dir):
     assert catalog.location("silver", name) != where
     assert again.where(F.col("country") == "Newly Listed Area").count() == 1
     assert again.count() == first + 1
+
+
+def _partition_locations(spark, table):
+    return {y: spark.sql(f"DESCRIBE FORMATTED streams.{table} PARTITION (year={y})")
+            .where("col_name = 'Location'").collect()[0][1] for y in (2015, 2016, 2017, 2018, 2019)}
+
+
+def test_upsert_rewrites_only_touched_years(spark, odd_dir):
+    from rankwise.session import source_token
+    from tests.compare import assert_same
+    from tests.conftest import duck
+    dst = _copy_folder(spark, odd_dir, tempfile.mkdtemp(prefix="rankwise-upsert-"))
+    panel = streams.panel_stream_upsert(spark, dst)
+    n = panel.count()
+    table = f"panel_upsert_{source_token(dst)}"
+    before = _partition_locations(spark, table)
+    # A later delivery for 2016, invented for the test: one existing area
+    # re-delivered with new values and one new area.
+    existing = panel.where("year = 2016").orderBy("country").limit(1).collect()[0]["country"]
+    base = (TableFolder(spark, dst).read("landing_layout_a").limit(1)
+            .withColumn("source_file", F.lit("2016.csv"))
+            .withColumn("landed_at", F.lit("2030-01-01 00:00:00").cast("timestamp"))
+            .withColumn("Happiness_Rank", F.lit("4")).withColumn("Happiness_Score", F.lit("6.5")))
+    later = (base.withColumn("Country", F.lit(existing))
+             .unionByName(base.withColumn("Country", F.lit("Invented Late Area"))))
+    later.write.mode("append").parquet(f"{dst}/landing_layout_a.parquet")
+    after = streams.panel_stream_upsert(spark, dst)
+    assert after.count() == n + 1
+    assert after.where((F.col("country") == existing) & (F.col("year") == 2016)).collect()[0][
+        "happiness_score"] == 6.5
+    assert_same(after, duck(dst), streams.PANEL_STREAM_UPSERT_SQL)
+    moved = _partition_locations(spark, table)
+    assert moved[2016] != before[2016]
+    assert all(moved[y] == before[y] for y in (2015, 2017, 2018, 2019))
