@@ -47,6 +47,26 @@ def canonical_names(df: DataFrame, name_col: Column, variants: DataFrame,
 TRIMMED = "trimmed_name"
 
 
+def map_columns(df: DataFrame, mapping: dict[str, str], period: int | str | None = None) -> DataFrame:
+    """Rename raw columns to canonical names in one projection.
+
+    ``mapping`` is ``{raw_column: canonical_column}``; other columns are kept.
+    A raw column missing from the frame is an error that names it (and the
+    period, when given), instead of a silent no-op rename.
+    """
+    missing = [raw for raw in mapping if raw not in df.columns]
+    if missing:
+        where = f"period {period}: " if period is not None else ""
+        raise ValueError(f"{where}mapped columns missing: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
+
+
+def tag_period(df: DataFrame, period: int, name: str = "year") -> DataFrame:
+    """Add the period as an integer literal column (it comes from the period
+    list, not from the data), so filters on it prune whole inputs."""
+    return df.withColumn(name, F.lit(int(period)))
+
+
 def read_values(unified: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Landed rows with rank and measures read from text, the name trimmed of
     spaces (``trimmed_name``) and ``reason``, the first broken rule or null.
