@@ -25,7 +25,7 @@ from rankwise.operators import reports
 from rankwise.operators.conform import conform
 from rankwise.plans.common import PANEL_SQL, RAW_UNIFIED_SQL, table_folder, with_panel
 from rankwise.sources.catalog import LayeredCatalog
-from rankwise.sources.landing import files_per_frame, first_number, load_layout, unify
+from rankwise.sources.landing import files_per_frame, first_number, inventory, load_layout, unify
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 S = DEFAULT_SPEC
@@ -53,7 +53,7 @@ def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: D
     get an empty table with that year's layout.
     """
     layout = load_layout(layout_columns)
-    files = files_per_frame(frames)
+    files, identity = inventory(frames, [layout_columns])
     years = set(layout) | {first_number(f) for fm in files for f in fm if first_number(f) is not None}
     written = []
     for y in sorted(years):
@@ -72,8 +72,9 @@ def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: D
         for p in parts[1:]:
             raw = raw.unionByName(p, allowMissingColumns=True)
         name = f"bronze_{y}"
+        fingerprint = None if identity is None else _digest(fp, sorted(layout.get(y, {}).items()), identity)
         catalog.publish(raw, layer, name, f"Raw landing rows of the {y} ranking file",
-                        fingerprint=_digest(fp, sorted(layout.get(y, {}).items())))
+                        fingerprint=fingerprint)
         written.append((y, name))
     return written
 
