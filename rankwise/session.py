@@ -36,20 +36,21 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and stream progress.
+    """Shared folder for stream progress and written intermediate results.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Only when it is
-    unset (as in local runs) a folder under the warehouse is set and used.
+    Uses the ``spark.checkpoint.dir`` setting of the session (stable across
+    sessions, unlike the per-application folder Spark creates inside it).
+    Only when it is unset (as in local runs) a folder under the warehouse is
+    used, and also set as the session's checkpoint folder.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    fallback = f"{warehouse_root(spark)}/_checkpoints"
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = f"{warehouse_root(spark)}/_checkpoints"
-        sc.setCheckpointDir(current)
-        return current
-    return str(current).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(fallback)
+    return fallback
 
 
 def source_token(path: str) -> str:
