@@ -49,10 +49,10 @@ def repeated_words(tokens: Column) -> Column:
             ordered,
             lambda e, i: (e["h"] == F.get(ordered, i + 1)["h"]) | ((i > 0) & (e["h"] == F.get(ordered, i - 1)["h"])),
         )
-        return F.array_sort(F.transform(repeats, lambda e: e["i"]))
+        return F.sort_array(F.transform(repeats, lambda e: e["i"]))
 
     def count(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
             let(let(ordered, starts_of_repeats), covered)
         )
