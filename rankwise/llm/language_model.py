@@ -25,11 +25,28 @@ SCORED, COUNTED, DELETED = 0, 1, 2
 LEVELS = 48
 FINE = 32
 SPREAD = 40 * FINE
+# With the partition that counts it, so much of a key tells it apart at any corpus size.
 KEY_BYTES = 5
 
 _END = xxhash.xxh64_intdigest(b"\n")
 
 
+def narrow(numbers: np.ndarray, width: int) -> bytes:
+    """The low `width` bytes of each number."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+
+
+def wide(data: bytes, width: int) -> np.ndarray:
+    numbers = np.zeros((len(data) // width, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return numbers.view(np.uint64).ravel()
+
+
+def code_bytes(words: int) -> int:
+    """Bytes that a place among so many words needs."""
+    return (words.bit_length() + 7) // 8
+
+
 def blocks(docs: DataFrame) -> DataFrame:
     """Documents (`id`, `text`, `role`) as blocks of tokens.
 
@@ -57,7 +74,7 @@ def blocks(docs: DataFrame) -> DataFrame:
                     "roles": [np.array([d[1] for d in docs_held], np.uint8).tobytes()],
                     "lengths": [np.array([len(d[2]) for d in docs_held], np.uint32).tobytes()],
                     "words": [words.tobytes()],
-                    "codes": [codes.astype(np.uint32).tobytes()],
+                    "codes": [narrow(codes.astype(np.uint64), code_bytes(len(words)))],
                 }
             )
 
@@ -85,8 +102,8 @@ class Block:
         self.roles = np.frombuffer(row["roles"], np.uint8)
         self.lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
         self.words = np.frombuffer(row["words"], np.uint64)
-        codes = np.frombuffer(row["codes"], np.uint32)
-        self.before, self.token = codes[:-1], codes[1:]
+        codes = wide(row["codes"], code_bytes(len(self.words)))
+        self.before, self.token = codes[:-1].astype(np.int64), codes[1:].astype(np.int64)
         keys = (self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.token]) * np.uint64(0xD6E8FEB86659FD93)
         self.pairs, self.pair = np.unique(keys ^ (keys >> np.uint64(32)), return_inverse=True)
         self.trained = np.repeat(self.roles != SCORED, self.lengths)
@@ -105,17 +122,6 @@ def cuts(keys: np.ndarray, shares: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def short(keys: np.ndarray) -> bytes:
-    """The low bytes of keys; with the partition they tell keys apart at any corpus size."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
-
-
-def long(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
-    return keys.view(np.uint64).ravel()
-
-
 def requests(packed: DataFrame, shares: int) -> DataFrame:
     """What each block has to count, by the partition that counts it."""
 
@@ -126,7 +132,7 @@ def requests(packed: DataFrame, shares: int) -> DataFrame:
                 columns = {}
                 for name, keys, counts in zip(("words", "pairs"), (block.words, block.pairs), block.counts()):
                     at = cuts(keys, shares)
-                    columns[name] = [short(keys[a:b]) for a, b in zip(at, at[1:])]
+                    columns[name] = [narrow(keys[a:b], KEY_BYTES) for a, b in zip(at, at[1:])]
                     columns[f"{name}_seen"] = [counts[a:b].tobytes() for a, b in zip(at, at[1:])]
                 yield pd.DataFrame({"block": row["block"], "deleted": row["deleted"], "share": range(shares), **columns})
 
@@ -143,7 +149,7 @@ def add_up(asked: pd.DataFrame) -> pd.DataFrame:
     answer = {"block": asked["block"], "deleted": asked["deleted"], "share": asked["share"], "distinct": 0}
     main = np.flatnonzero(~asked["deleted"].to_numpy(bool))
     for name in ("words", "pairs"):
-        keys = [long(data) for data in asked[name]]
+        keys = [wide(data, KEY_BYTES) for data in asked[name]]
         seen = [np.frombuffer(data, np.uint32) for data in asked[f"{name}_seen"]]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
