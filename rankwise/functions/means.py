@@ -44,7 +44,3 @@ def mean_result(name: str, scale: int = 3, alias: str | None = None) -> Column:
     signed = f"CASE WHEN {s} < 0 THEN -{q} ELSE {q} END"
     expr = f"CASE WHEN {n} = 0 THEN NULL ELSE CAST({signed} AS DOUBLE) / {10 ** scale}D END"
     return F.expr(expr).alias(alias or name)
-
-
-def part_columns(name: str) -> list[str]:
-    return [f"{name}__sum", f"{name}__n"]

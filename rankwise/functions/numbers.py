@@ -30,25 +30,37 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+def _plain(t: Column) -> Column:
+    """True when the text holds only characters of decimal numbers."""
+    symbols = F.translate(t, "0123456789", "")
+    return F.translate(symbols, "+-.eE", "") == F.lit("")
+
+
+def _large(text: Column | str) -> Column:
+    """A readable number beyond the exact type's range, as a finite double."""
+    t = trim_spaces(text)
+    value = t.try_cast("double")
+    return F.when(_plain(t) & (F.abs(value) < float("inf")), value)
+
+
 def is_readable(text: Column | str) -> Column:
     """True when the text reads as a finite decimal number; false otherwise."""
-    return parse_decimal(text).isNotNull()
+    return F.coalesce(parse_decimal(text).cast("double"), _large(text)).isNotNull()
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """The text as an exact decimal, or null when it is unreadable.
+    """The text as an exact decimal, or null when it is unreadable or too large.
 
     Equivalent to matching ``DECIMAL_PATTERN`` and casting, without a regular
     expression per value: ``translate`` confirms that the trimmed text holds
     only ASCII digits and ``+ - . e E``; over that alphabet the decimal cast
     accepts exactly the pattern's language (sign, digits with an optional
-    point, optional exponent) and yields null for anything else, or for a
-    value beyond the exact type's range.
+    point, optional exponent).  Decimals beyond the exact type's are cut off,
+    not rounded, so that a later rounding sees the digits as they were written.
     """
     t = trim_spaces(text)
-    symbols = F.translate(t, "0123456789", "")
-    plain = F.translate(symbols, "+-.eE", "") == F.lit("")
-    return F.when(plain, t.try_cast(EXACT_DECIMAL))
+    digits = F.when(F.length(t) > 20, F.regexp_replace(t, r"^([+-]?[0-9]*[.][0-9]{18})[0-9]+\z", "$1")).otherwise(t)
+    return F.when(_plain(t), digits.try_cast(EXACT_DECIMAL))
 
 
 def parse_rank(text: Column | str) -> Column:
@@ -59,7 +71,7 @@ def parse_rank(text: Column | str) -> Column:
 
 def parse_measure(text: Column | str, scale: int = 3) -> Column:
     """The number rounded half-up to ``scale`` decimals, as a double."""
-    return F.round(parse_decimal(text), scale).cast("double")
+    return F.coalesce(F.round(parse_decimal(text), scale).cast("double"), _large(text))
 
 
 def is_padded(text: Column | str) -> Column:

@@ -6,9 +6,10 @@ Recipe, all as built-in column expressions:
 2. delete every line holding only three backticks, optionally followed by
    lower-case ``json``, and white space; strip again;
 3. take the text from the first ``{`` to the last ``}``;
-4. wrap it in ``[`` and ``]`` and parse it as strict JSON (double quotes
-   only) into a VARIANT.  The wrapper makes trailing text after an object,
-   or a second object, fail; exactly one element must result.
+4. put it before its own hash in a JSON array and parse that strictly (double
+   quotes only) into a VARIANT.  Exactly an object and the hash must result.
+   The parser ignores text after a complete value, but a reply cannot hold its
+   own hash, so trailing text or a second object always shows.
 
 Fields of the object are then typed: a list field must be an array of
 strings (else an empty array); ``reasoning`` must be a string (else ``N/A``).
@@ -46,9 +47,8 @@ def object_span(text: Column) -> Column:
 
 
 def parse_wrapped(span: Column) -> Column:
-    """The span inside ``[`` and ``]`` parsed as strict JSON (a VARIANT), or
-    null.  The wrapper makes trailing text or a second object invalid."""
-    return F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
+    """The array of the span and its hash parsed as strict JSON (a VARIANT), or null."""
+    return F.try_parse_json(F.concat(F.lit("["), span, F.lit(',"'), F.sha2(span, 256), F.lit('"]')))
 
 
 def single_object(span: Column, wrapped: Column) -> Column:
@@ -57,7 +57,8 @@ def single_object(span: Column, wrapped: Column) -> Column:
     several times."""
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    ok = (F.length(span) > 0) & (F.size(items) == 1) & \
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == F.sha2(span, 256)
+    ok = (F.length(span) > 0) & (F.size(items) == 2) & whole & \
         F.schema_of_variant(first).startswith("OBJECT")
     return F.when(ok, first)
 

@@ -145,13 +145,3 @@ def layout_check(spark: SparkSession, frames: list[DataFrame], layout_columns: D
         .otherwise(F.coalesce(F.col("n_have"), F.lit(0)) == F.col("n_tables"))
     return out.select("year", "canonical_column", "raw_column", present.alias("present"),
                       F.coalesce(F.col("n_nonnull"), F.lit(0)).cast("long").alias("n_nonnull"))
-
-
-def assert_layout(check: DataFrame) -> None:
-    """Stop, naming period and column, when a mapped column is absent."""
-    bad = check.where(~F.col("present")).select("year", "raw_column", "canonical_column") \
-        .orderBy("year", "canonical_column").limit(20).collect()
-    if bad:
-        detail = "; ".join(f"year {r['year']}: column {r['raw_column']} ({r['canonical_column']})"
-                           for r in bad)
-        raise ValueError(f"landing layout is missing mapped columns: {detail}")

@@ -165,14 +165,11 @@ def directory_mismatches(panel: DataFrame, directory: DataFrame,
         F.max(spec.period).alias("last_year"))
 
 
-def panel_periods(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                  max_periods: int = 10_000) -> list[int]:
+def panel_periods(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> list[int]:
     """The distinct periods of the panel, read to the driver.
 
     A partial aggregate per partition; the result is bounded by the number of
-    periods (checked), like the value list that ``pivot`` computes.
+    periods, like the value list that ``pivot`` computes.
     """
-    rows = (panel.select(spec.period).distinct().limit(max_periods + 1).collect())
-    if len(rows) > max_periods:
-        raise ValueError(f"panel has more than {max_periods} periods")
+    rows = panel.select(spec.period).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)

@@ -7,19 +7,20 @@ independently what each job returns and are used by the tests.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators.conform import conform
 from rankwise.operators.reports import panel_periods
-from rankwise.session import checkpoint_root, source_token
+from rankwise.session import source_token
 from rankwise.sources.catalog import LayeredCatalog
-from rankwise.sources.landing import TableFolder, inventory, load_layout, raw_unified, unify
+from rankwise.sources.landing import LANDING_TABLES, TableFolder, files_identity, raw_unified
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 
 PANEL_LAYER = "silver"
+# Part of every stored table's fingerprint: raise it when a change of the
+# conforming, parsing or report rules makes stored tables out of date.
+RULES_VERSION = 2
 
 
 def table_folder(spark: SparkSession, source_dir: str) -> TableFolder:
@@ -37,41 +38,24 @@ def panel_from_landing(spark: SparkSession, source_dir: str,
     return conform(raw_unified(folder, spec), folder.read("name_variants"), spec)
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    return a DataFrame reading it back.
-
-    Cuts the lineage: later uses read the written files (with column pruning
-    and filter pushdown) instead of recomputing the plan, and a lost executor
-    costs a re-read, not a recomputation from the sources.  Each call writes a
-    new folder; nothing is overwritten.
-    """
-    path = f"{checkpoint_root(spark)}/materialized/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def materialized_panel(spark: SparkSession, source_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The conformed panel of a folder, stored once per version of its inputs.
 
     The panel is published as ``silver.panel_<token of the folder>`` together
-    with an identity of every input file (path, size, modification time of
-    the landing, variant and layout files), which one job computes alongside
-    the landing file list.  While the inputs are unchanged, every job reads
-    the stored panel, far smaller than the landing data, instead of
-    recomputing it; any changed, added or removed file rebuilds it.
+    with the rules version and an identity of the landing, variant and layout
+    files, taken from their listing alone.  While these are unchanged, every
+    job reads the stored panel without touching the landing data; any
+    changed, added or removed file rebuilds it.
     """
     folder = table_folder(spark, source_dir)
-    frames = folder.landing()
-    variants = folder.read("name_variants")
-    layout_columns = folder.read("layout_columns")
-    files, identity = inventory(frames, [variants, layout_columns])
-    layout = load_layout(layout_columns, spec)
-    panel = conform(unify(frames, layout, spec, files), variants, spec)
-    fingerprint = None if identity is None else f"{identity}:{spec!r}"
-    return LayeredCatalog(spark).publish(
-        panel, PANEL_LAYER, f"panel_{source_token(source_dir)}",
+    identity = files_identity(spark, [folder.path(t) for t in (*LANDING_TABLES, "name_variants", "layout_columns")])
+    fingerprint = f"{identity}:{RULES_VERSION}:{spec!r}"
+    catalog, name = LayeredCatalog(spark), f"panel_{source_token(source_dir)}"
+    if catalog.fingerprint(PANEL_LAYER, name) == fingerprint:
+        return catalog.read(PANEL_LAYER, name)
+    return catalog.publish(
+        panel_from_landing(spark, source_dir, spec), PANEL_LAYER, name,
         "Conformed panel of one landing folder, kept per version of its input files",
         fingerprint=fingerprint)
 

@@ -1,9 +1,8 @@
 """Curation jobs over stored model replies.
 
-Read-only queries parse the replies in flight (parsing is deterministic).
-The jobs (``curation_from_replies``, ``dashboard_refresh``) first store the
-parsed replies and derive every later table from that stored parse, and only
-then replace the curated and insight tables.
+Replies are parsed once per version of their files and stored; every job reads
+that stored parse.  The curated and insight tables are replaced only after it
+is complete, and only if some reply could be read.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import curation as C
-from rankwise.plans.common import PANEL_SQL, exact_mean_sql, materialized_panel, table_folder
+from rankwise.plans.common import PANEL_SQL, RULES_VERSION, exact_mean_sql, materialized_panel, table_folder
+from rankwise.session import source_token
 from rankwise.sources.catalog import LayeredCatalog
+from rankwise.sources.landing import files_identity
 
 REPLY_KEEP = ["prompt_group", "model_name", "requested_at", "finish_reason", "reply_text"]
 LAYER = "gold"
@@ -24,7 +25,14 @@ def _replies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.parse_replies(_replies(spark, source_dir), keep=REPLY_KEEP)
+    """The stored parse of a folder's replies, renewed when their files change."""
+    identity = files_identity(spark, [table_folder(spark, source_dir).path("model_replies")])
+    catalog, name = LayeredCatalog(spark), f"replies_{source_token(source_dir)}"
+    fingerprint = f"{identity}:{RULES_VERSION}"
+    if catalog.fingerprint(LAYER, name) == fingerprint:
+        return catalog.read(LAYER, name)
+    return catalog.publish(C.parse_replies(_replies(spark, source_dir), keep=REPLY_KEEP), LAYER, name,
+                           "Model replies parsed once per version of their files", fingerprint=fingerprint)
 
 
 def _reply_columns(parsed: DataFrame) -> DataFrame:
@@ -56,8 +64,11 @@ def unmatched_picks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def numbered_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each parsed reply's insights as numbered rows, stamped with the model."""
-    return C.number_insights(_parsed(spark, source_dir), _replies(spark, source_dir))
+    """Each parsed reply's insights as numbered rows, stamped with the model,
+    stored as ``gold.numbered_insights`` (also when there are none)."""
+    return LayeredCatalog(spark).publish(
+        C.number_insights(_parsed(spark, source_dir), _replies(spark, source_dir)), LAYER, "numbered_insights",
+        "Model insights numbered in reply order")
 
 
 def _curated(spark: SparkSession, source_dir: str, parsed: DataFrame | None = None) -> DataFrame:
@@ -109,7 +120,8 @@ def store_curation(spark: SparkSession, replies: DataFrame, panel: DataFrame,
     ``reply_quarantine`` (error and missing replies with their reason),
     ``ai_curated`` and ``ai_insights``.  The curated and insight tables are
     replaced only after every reply has been parsed and stored, and both
-    derive from that stored parse.  Returns the stored curated table.
+    derive from that stored parse.  If no reply could be read, tables from an
+    earlier run stay as they are.  Returns the stored curated table.
     """
     catalog = LayeredCatalog(spark)
     parsed = catalog.publish(
@@ -119,6 +131,9 @@ def store_curation(spark: SparkSession, replies: DataFrame, panel: DataFrame,
         "reply_id", "model_name", "requested_at", F.col("status").alias("reason"), "reply_text")
     catalog.publish(quarantine, LAYER, f"{prefix}reply_quarantine",
                     "Model replies that could not be read, with the reason")
+    tables = [f"{prefix}ai_curated", f"{prefix}ai_insights"]
+    if parsed.where(F.col("status") == C.PARSED).isEmpty() and all(catalog.exists(LAYER, t) for t in tables):
+        return catalog.read(LAYER, tables[0])
     curated = catalog.publish(C.curate(parsed, panel, replies), LAYER, f"{prefix}ai_curated",
                               "Every panel row of each area validly picked by a model reply")
     catalog.publish(C.number_insights(parsed, replies), LAYER, f"{prefix}ai_insights",

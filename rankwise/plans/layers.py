@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from rankwise.functions.names import sanitize_columns
 from rankwise.operators import reports
 from rankwise.operators.conform import conform
-from rankwise.plans.common import PANEL_SQL, RAW_UNIFIED_SQL, table_folder, with_panel
+from rankwise.plans.common import PANEL_SQL, RAW_UNIFIED_SQL, RULES_VERSION, table_folder, with_panel
 from rankwise.sources.catalog import LayeredCatalog
-from rankwise.sources.landing import files_per_frame, first_number, inventory, load_layout, unify
+from rankwise.sources.landing import (LANDING_TABLES, TableFolder, files_identity, files_per_frame, first_number,
+                                       load_layout, unify)
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 S = DEFAULT_SPEC
@@ -43,8 +44,8 @@ def _digest(*parts: object) -> str:
     return hashlib.sha1(repr(parts).encode("utf-8")).hexdigest()
 
 
-def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: DataFrame,
-                 catalog: LayeredCatalog, layer: str = "bronze") -> list[tuple[int, str]]:
+def write_bronze(spark: SparkSession, folder: TableFolder, catalog: LayeredCatalog,
+                 layer: str = "bronze") -> list[tuple[int, str]]:
     """Publish one raw table per year; return (year, table name) pairs.
 
     A year's rows are selected by their source files (a pushed-down ``IN``
@@ -52,8 +53,10 @@ def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: D
     row groups of that year.  Years named by the layout map but without rows
     get an empty table with that year's layout.
     """
-    layout = load_layout(layout_columns)
-    files, identity = inventory(frames, [layout_columns])
+    frames = folder.landing()
+    layout = load_layout(folder.read("layout_columns"))
+    files = files_per_frame(frames)
+    identity = files_identity(spark, [folder.path(t) for t in (*LANDING_TABLES, "layout_columns")])
     years = set(layout) | {first_number(f) for fm in files for f in fm if first_number(f) is not None}
     written = []
     for y in sorted(years):
@@ -72,7 +75,7 @@ def write_bronze(spark: SparkSession, frames: list[DataFrame], layout_columns: D
         for p in parts[1:]:
             raw = raw.unionByName(p, allowMissingColumns=True)
         name = f"bronze_{y}"
-        fingerprint = None if identity is None else _digest(fp, sorted(layout.get(y, {}).items()), identity)
+        fingerprint = _digest(fp, sorted(layout.get(y, {}).items()), identity, RULES_VERSION)
         catalog.publish(raw, layer, name, f"Raw landing rows of the {y} ranking file",
                         fingerprint=fingerprint)
         written.append((y, name))
@@ -97,7 +100,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     year, table_name and the stored row count."""
     folder = table_folder(spark, source_dir)
     catalog = LayeredCatalog(spark)
-    written = write_bronze(spark, folder.landing(), folder.read("layout_columns"), catalog)
+    written = write_bronze(spark, folder, catalog)
     return _counts(catalog, "bronze", [n for _, n in written],
                    [(("year", y),) for y, _ in written]).select(
         F.col("year").cast("int"), "table_name", "row_count")
@@ -160,14 +163,15 @@ def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog = LayeredCatalog(spark)
     for layer in ("bronze", "silver", "gold"):
         catalog.ensure_schema(layer)
-    written = write_bronze(spark, folder.landing(), folder.read("layout_columns"), catalog)
+    written = write_bronze(spark, folder, catalog)
     bronze_names = [n for _, n in written]
     bronze = [catalog.read("bronze", n) for n in bronze_names]
     silver_fp = _digest([catalog.location("bronze", n) for n in bronze_names],
-                        folder.path("name_variants"), folder.path("layout_columns"))
+                        files_identity(spark, [folder.path("name_variants"), folder.path("layout_columns")]),
+                        RULES_VERSION)
     panel = write_silver(bronze, folder.read("layout_columns"), folder.read("name_variants"),
                          catalog, fingerprint=silver_fp)
-    gold_names = write_gold(panel, catalog, fingerprint=_digest(catalog.location("silver", PANEL_TABLE)))
+    gold_names = write_gold(panel, catalog, fingerprint=_digest(catalog.location("silver", PANEL_TABLE), RULES_VERSION))
     return (_counts(catalog, "bronze", bronze_names, [(("layer", "bronze"),)] * len(bronze_names))
             .unionByName(_counts(catalog, "silver", [PANEL_TABLE], [(("layer", "silver"),)]))
             .unionByName(_counts(catalog, "gold", gold_names, [(("layer", "gold"),)] * len(gold_names))))

@@ -100,6 +100,12 @@ class LayeredCatalog:
         if tags:
             props = " TBLPROPERTIES (" + ", ".join(
                 f"'{_quote(k)}' = '{_quote(v)}'" for k, v in sorted(tags.items())) + ")"
+        if not partition_by and self._same_shape(layer, name, df):
+            # One catalog change: readers see the old version or the new one.
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(version)}'")
+            self._retag(qualified, tags)
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+            return self.read(layer, name)
         create = (f"CREATE TABLE {qualified} ({schema_ddl(df.schema)}) USING parquet {parts}"
                   f"COMMENT '{_quote(comment)}' LOCATION '{_quote(version)}'{props}")
         for attempt in range(SWAP_ATTEMPTS):
@@ -115,6 +121,21 @@ class LayeredCatalog:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.read(layer, name)
 
+    def _same_shape(self, layer: str, name: str, df: DataFrame) -> bool:
+        """True for an existing unpartitioned table with the columns of ``df``."""
+        if not self.exists(layer, name):
+            return False
+        partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}"))
+        return not partitioned and schema_ddl(self.read(layer, name).schema) == schema_ddl(df.schema)
+
+    def _retag(self, qualified: str, tags: dict[str, str]) -> None:
+        """Replace the fingerprint and other properties after a new version is in place."""
+        if FINGERPRINT_KEY not in tags:
+            self.spark.sql(f"ALTER TABLE {qualified} UNSET TBLPROPERTIES IF EXISTS ('{FINGERPRINT_KEY}')")
+        if tags:
+            pairs = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in sorted(tags.items()))
+            self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({pairs})")
+
     def comment(self, layer: str, name: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}").collect()
         for r in rows:
@@ -128,9 +149,3 @@ class LayeredCatalog:
             if r[0] == "Location":
                 return r[1]
         raise KeyError(name)
-
-
-def overwrite_table(df: DataFrame, catalog: LayeredCatalog, layer: str, name: str,
-                    comment: str) -> DataFrame:
-    """Replace both rows and schema of ``layer.name``."""
-    return catalog.publish(df, layer, name, comment)

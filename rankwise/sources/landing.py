@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +18,6 @@ from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 LANDING_TABLES = ("landing_layout_a", "landing_layout_b", "landing_layout_c")
 
-# The layout map is configuration: a handful of rows per period.  It is read
-# to the driver to build projections, so its size is bounded here.
-MAX_LAYOUT_ROWS = 10_000
-
 
 @dataclass
 class TableFolder:
@@ -58,13 +53,12 @@ def load_layout(layout_columns: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> di
     """Read the layout map as ``{period: {canonical_column: raw_column}}``.
 
     Rows equal in period and canonical column are copies; two different raw
-    columns for the same pair are an error.
+    columns for the same pair are an error.  The map is configuration, a
+    handful of rows per period, and is read to the driver to build projections.
     """
     rows = (layout_columns.select(F.col(spec.period).cast("int").alias("p"),
                                   "canonical_column", "raw_column")
-            .distinct().limit(MAX_LAYOUT_ROWS + 1).collect())
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise ValueError(f"layout map has more than {MAX_LAYOUT_ROWS} rows")
+            .distinct().collect())
     layout: dict[int, dict[str, str]] = {}
     for r in rows:
         per = layout.setdefault(r["p"], {})
@@ -119,64 +113,35 @@ def first_number(name: str | None) -> int | None:
     return int(digits) if digits else None
 
 
-def files_per_frame(frames: list[DataFrame], max_files: int = 100_000) -> list[dict[str, int]]:
+def files_per_frame(frames: list[DataFrame]) -> list[dict[str, int]]:
     """Per frame: its source files and their row counts, in one job.
 
     Reads only the dictionary-encoded ``source_file`` column, combined
-    map-side; the result is bounded by the number of files (checked).
+    map-side.  A source file is a yearly publication, so the driver gets one
+    row per year, however many storage files hold its rows.
     """
     counts = None
     for i, df in enumerate(frames):
         c = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit(i))
         counts = c if counts is None else counts.unionByName(c)
-    rows = counts.limit(max_files + 1).collect()
-    if len(rows) > max_files:
-        raise ValueError(f"more than {max_files} source files")
+    rows = counts.collect()
     out: list[dict[str, int]] = [{} for _ in frames]
     for r in rows:
         out[r["t"]][r["source_file"]] = r["n"]
     return out
 
 
-def _file_identity(df: DataFrame, tag: str, with_source: bool) -> DataFrame:
-    """Per physical input file of ``df``: its path, size and modification time
-    (Spark's ``_metadata`` columns), with row counts per ``source_file``."""
-    meta = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").cast("string").alias("mtime")]
-    source = F.col("source_file") if with_source else F.lit(None).cast("string")
-    return (df.groupBy(source.alias("source_file"), *meta).agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("tag", F.lit(tag)))
-
-
-def inventory(frames: list[DataFrame], others: list[DataFrame] | None = None,
-              max_files: int = 100_000) -> tuple[list[dict[str, int]], str | None]:
-    """Each frame's source files with row counts, and an identity of every
-    physical input file (path, size, modification time) of ``frames`` and
-    ``others``, from one job.
+def files_identity(spark: SparkSession, paths: list[str]) -> str:
+    """An identity of all storage files under ``paths``: it changes whenever one
+    is added, removed or rewritten, so it can key results derived from them.
 
-    The identity changes whenever an input file is added, removed or
-    rewritten, so it can key results derived from these inputs.  It is None
-    when an input is not a file source.
+    Only the file listing is read (path, size and modification time), and it
+    is reduced to one row before it reaches the driver.
     """
-    others = others or []
-    try:
-        parts = [_file_identity(df, f"f{i}", True) for i, df in enumerate(frames)]
-        parts += [_file_identity(df, f"o{i}", False) for i, df in enumerate(others)]
-    except AnalysisException:
-        return files_per_frame(frames, max_files), None
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    rows = allp.limit(max_files + 1).collect()
-    if len(rows) > max_files:
-        raise ValueError(f"more than {max_files} input files")
-    files: list[dict[str, int]] = [{} for _ in frames]
-    for r in rows:
-        if r["tag"].startswith("f"):
-            fm = files[int(r["tag"][1:])]
-            fm[r["source_file"]] = fm.get(r["source_file"], 0) + r["n"]
-    identity = sorted((r["tag"], r["path"], r["size"], r["mtime"], r["source_file"], r["n"]) for r in rows)
-    return files, hashlib.sha1(repr(identity).encode("utf-8")).hexdigest()
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    listed = spark.read.format("binaryFile").load(paths).agg(
+        F.count(F.lit(1)), F.sum("length"), F.sum(mark)).first()
+    return hashlib.sha1(repr([str(v) for v in listed]).encode("utf-8")).hexdigest()
 
 
 def check_layout(frames: list[DataFrame], files: list[dict[str, int]],

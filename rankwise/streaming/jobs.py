@@ -23,6 +23,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ from rankwise.spec import DEFAULT_SPEC
 S = DEFAULT_SPEC
 LAYER = "streams"
 CHECKPOINT_KEY = "rankwise.checkpoint"
+# Input files of one table that a micro-batch takes at most.
+FILES_PER_TRIGGER = 10_000
 
 
 def stream_path(folder: TableFolder, name: str) -> str:
@@ -49,7 +52,7 @@ def stream_path(folder: TableFolder, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, folder: TableFolder, name: str,
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     schema = folder.read(name).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(stream_path(folder, name)))
@@ -75,12 +78,10 @@ def _state_dir(catalog: LayeredCatalog, table: str, job: str, source_dir: str) -
     return f"{root}/{uuid.uuid4().hex}"
 
 
-def _run(writer, timeout_s: int = 3600) -> None:
+def _run(writer) -> None:
+    """Process everything present, however long it takes, then stop."""
     q = writer.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("stream did not finish")
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
@@ -193,7 +194,11 @@ def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         fp = f"batch-{batch_id}"
         if catalog.fingerprint(LAYER, table) == fp:
             return
-        merge_into_years(catalog, table, batch, fp, {CHECKPOINT_KEY: ckpt})
+        reduced = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once per year it touches
+        try:
+            merge_into_years(catalog, table, reduced, fp, {CHECKPOINT_KEY: ckpt})
+        finally:
+            reduced.unpersist()
 
     _run(best.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(merge))
     return catalog.read(LAYER, table).select(*S.columns, "landed_at")

@@ -134,3 +134,25 @@ def test_reply_parsing_cases(spark):
         r = got[i]
         assert (r["status"], r["picks"], r["insights"], r["reasoning"]) == \
             (status, picks, insights, reasoning), text
+
+
+def test_numbers_of_any_length_are_read_as_written(spark):
+    from rankwise.functions.numbers import is_readable, parse_measure
+
+    cases = {"1e25": 1e25, "0.00049999999999999999999": 0.0, "-2.00050000000000000000001": -2.001, "5e-4": 0.001,
+             "123456789012345678901234": 123456789012345678901234.0, "1e999": None, "e": None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    rows = df.select("t", parse_measure("t").alias("v"), is_readable("t").alias("ok")).collect()
+    assert {r["t"]: r["v"] for r in rows} == cases
+    assert {r["t"]: r["ok"] for r in rows} == {t: v is not None for t, v in cases.items()}
+
+
+def test_text_after_the_reply_object_makes_it_unreadable(spark):
+    from rankwise.operators.curation import parse_replies
+
+    # Replies made up for the test.
+    one = '{"important_countries": ["A"], "key_insights": [], "reasoning": "r"}'
+    texts = {one: "parsed", f"[{one}]": "parsed", f"[{one}]\n[{one}]": "error", f"{one}] {{}}": "error", f"{one} {one}": "error"}
+    df = spark.createDataFrame(list(enumerate(texts)), "reply_id long, reply_text string")
+    got = {r["reply_id"]: r["status"] for r in parse_replies(df).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

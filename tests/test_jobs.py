@@ -164,3 +164,21 @@ def test_upsert_rewrites_only_touched_years(spark, odd_dir):
     moved = _partition_locations(spark, table)
     assert moved[2016] != before[2016]
     assert all(moved[y] == before[y] for y in (2015, 2017, 2018, 2019))
+
+
+def test_layered_refresh_follows_a_changed_variant_table(spark, sf_tiny, tmp_path):
+    import os
+    import shutil
+
+    from rankwise.plans import layers
+
+    for name in os.listdir(sf_tiny):
+        if name.split(".")[0] in ("landing_layout_a", "landing_layout_b", "landing_layout_c", "layout_columns", "name_variants"):
+            source = f"{sf_tiny}/{name}"
+            (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, tmp_path / name)
+    layers.layered_refresh(spark, str(tmp_path)).collect()
+    spark.read.parquet(f"{sf_tiny}/name_variants.parquet").limit(0).toPandas().astype("string").to_parquet(tmp_path / "name_variants.parquet")
+    layers.layered_refresh(spark, str(tmp_path)).collect()
+    stored = spark.table("silver.panel").count()
+    assert stored == layers.silver_conform(spark, str(tmp_path)).count()
+    assert stored != layers.silver_conform(spark, sf_tiny).count()
