@@ -28,17 +28,14 @@ class Tree:
 
 
 def line_leaves(docs: DataFrame, id_col: str, text_col: str, tree: Tree) -> DataFrame:
-    """Each line with a word: its document, place, leaf and tokens, with runs of digits made equal."""
+    """Each line with a word: its document, place, leaf and content, with runs of digits made equal."""
     lines = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("body"),
         F.posexplode(F.split(F.regexp_replace(text_col, "[0-9]+", "0"), "\n")).alias("line", "content"),
     )
-    placed = let(
-        words(F.col("content")),
-        lambda w: F.struct(F.xxhash64(F.size(w), F.slice(w, 1, tree.depth)).alias("leaf"), w.alias("tokens")),
-    )
-    return lines.select("id", "body", "line", placed.alias("at")).select("id", "body", "line", "at.*").filter(F.size("tokens") > 0)
+    leaf = let(words(F.col("content")), lambda w: F.xxhash64(F.size(w), F.slice(w, 1, tree.depth)))
+    return lines.filter(F.col("content").rlike(r"[^\x20\x09-\x0D]")).withColumn("leaf", leaf)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tree: Tree = Tree()) -> DataFrame:
@@ -48,11 +45,12 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids) and `lines`, the places of the lines, counted from 0. Leaves and
     templates are only ever counted, never gathered, whatever their size.
     """
-    lines = line_leaves(docs, id_col, text_col, tree)
+    lines = stored(line_leaves(docs, id_col, text_col, tree))
     busy = stored(
         lines.select("leaf", "id", "body").distinct().groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= tree.docs).select("leaf")
     )
-    held = stored(lines.join(busy, "leaf").withColumn("form", F.xxhash64("tokens")))
+    in_busy = lines.join(busy, "leaf").select("leaf", "id", "body", "line", words(F.col("content")).alias("tokens"))
+    held = stored(in_busy.withColumn("form", F.xxhash64("tokens")))
     forms = (
         held.groupBy("leaf", "form", "id", "body")
         .agg(F.any_value("tokens").alias("tokens"))
@@ -72,7 +70,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("leaf", "form", "template")
     )
     matched = stored(held.select("leaf", "form", "id", "body", "line").join(templates, ["leaf", "form"]))
-    first = (
+    first = stored(
         matched.select("leaf", "template", "id", "body").distinct()
         .groupBy("leaf", "template")
         .agg(F.count("*").alias("n"), F.min("id").alias("first"))
