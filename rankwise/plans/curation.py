@@ -148,6 +148,39 @@ def curation_from_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_curation(spark, _replies(spark, source_dir), materialized_panel(spark, source_dir))
 
 
+def curated_pick_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per validly picked area: how many replies picked it, for which prompt
+    groups, by how many models, and whether every readable model did."""
+    parsed = _parsed(spark, source_dir)
+    models = parsed.where(F.col("status") == C.PARSED).agg(F.count_distinct("model_name")).first()[0]
+    picks = C.validated_picks(parsed, materialized_panel(spark, source_dir)).select("reply_id", "country").distinct()
+    return (picks.join(parsed.select("reply_id", "prompt_group", "model_name"), "reply_id").groupBy("country")
+            .agg(F.count_distinct("reply_id").alias("n_replies"),
+                 F.sort_array(F.collect_set("prompt_group")).alias("prompt_groups"),
+                 F.count_distinct("model_name").alias("n_models"))
+            .withColumn("every_model", F.col("n_models") == F.lit(models)))
+
+
+def curation_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the stored replies as successive runs, one per reply.
+
+    A readable reply replaces what its prompt group holds; a failed one changes
+    nothing. ``gold.replayed_replies`` holds each group's picks and insights in
+    one row, so both change together; ``gold.replay_unchanged`` lists the runs
+    that changed nothing. Returns the panel rows of the picks that stand.
+    """
+    catalog, parsed = LayeredCatalog(spark), _parsed(spark, source_dir)
+    catalog.publish(parsed.where(F.col("status") != C.PARSED).select("prompt_group", "reply_id", "requested_at", "status"),
+                    LAYER, "replay_unchanged", "Model runs that changed no stored picks, with their status")
+    run = F.struct("requested_at", "reply_id", "model_name", "status", "picks", "insights")
+    last = parsed.where(F.col("status") == C.PARSED).groupBy("prompt_group").agg(F.max(run).alias("run"))
+    kept = catalog.publish(last.select("prompt_group", "run.*"), LAYER, "replayed_replies",
+                           "Picks and insights of the last readable reply of each prompt group")
+    rows = C.curate(kept, materialized_panel(spark, source_dir), kept)
+    return kept.select("prompt_group", "reply_id", "requested_at").join(rows, "reply_id").select(
+        "prompt_group", "reply_id", "requested_at", *[c for c in rows.columns if c != "reply_id"])
+
+
 DASHBOARD = {
     "ds_top_countries": ("Ten curated areas with the highest average score", C.curated_top_entities),
     "ds_trends": ("Score of each curated area per year", C.curated_trends),
@@ -235,6 +268,22 @@ insights AS (SELECT reply_id, CAST(generate_subscripts(insights, 1) AS BIGINT) A
              FROM parsed WHERE status = 'parsed')
 """
 
+CURATED_PICK_FREQUENCY_SQL = _CURATION_CTES + """
+SELECT country, count(DISTINCT reply_id) AS n_replies,
+  coalesce(list_sort(list(DISTINCT prompt_group) FILTER (WHERE prompt_group IS NOT NULL)), []) AS prompt_groups,
+  count(DISTINCT model_name) AS n_models,
+  count(DISTINCT model_name) = (SELECT count(DISTINCT model_name) FROM parsed WHERE status = 'parsed') AS every_model
+FROM valid JOIN parsed USING (reply_id) GROUP BY country
+"""
+
+CURATION_REPLAY_SQL = _CURATION_CTES + """,
+last AS (SELECT p.prompt_group, p.reply_id, r.requested_at
+         FROM parsed p JOIN model_replies r ON r.reply_id = p.reply_id WHERE p.status = 'parsed'
+         QUALIFY row_number() OVER (PARTITION BY p.prompt_group ORDER BY r.requested_at DESC, p.reply_id DESC) = 1)
+SELECT l.prompt_group, l.reply_id, l.requested_at, c.* EXCLUDE (reply_id)
+FROM last l JOIN curated c ON c.reply_id = l.reply_id
+"""
+
 VALIDATED_PICKS_SQL = _CURATION_CTES + "SELECT * FROM valid"
 
 UNMATCHED_PICKS_SQL = _CURATION_CTES + """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators import movers, reports
+from rankwise.operators import fit, movers, reports
 from rankwise.plans.common import (exact_mean_sql, materialized_panel, panel_and_periods,
                                    table_folder, with_panel)
 from rankwise.spec import DEFAULT_SPEC, END_PERIOD, START_PERIOD
@@ -71,6 +71,11 @@ def directory_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.directory_mismatches(panel, table_folder(spark, source_dir).read("place_directory"))
 
 
+def expected_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's score beside the one its factors suggest, by a fit per year."""
+    return fit.expected_scores(materialized_panel(spark, source_dir))
+
+
 def rank_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranks 2015-2019 of every area present in all panel years."""
     panel, periods = panel_and_periods(spark, source_dir)

@@ -21,6 +21,7 @@ CASES = [
     (quality, "duplicate_keys_report", None),
     (quality, "layout_check", None),
     (quality, "numeric_parse_audit", None),
+    (quality, "panel_delivery_changes", None),
     (layers, "silver_conform", None),
     (layers, "bronze_ingest", None),
     (layers, "gold_refresh", None),
@@ -57,6 +58,8 @@ CASES = [
     (curation, "curation_from_replies", None),
     (curation, "curation_coverage", None),
     (curation, "model_reply_quality", None),
+    (curation, "curated_pick_frequency", None),
+    (curation, "curation_replay", None),
     (curation, "curated_top_countries", None),
     (curation, "curated_trends", None),
     (curation, "curated_factor_averages", None),
