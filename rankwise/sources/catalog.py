@@ -121,6 +121,14 @@ class LayeredCatalog:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.read(layer, name)
 
+    def attach(self, layer: str, name: str, path: str, schema: T.StructType, comment: str) -> DataFrame:
+        """Name a folder that a stream writes as table ``layer.name`` and return it."""
+        self.ensure_schema(layer)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(layer, name)} ({schema_ddl(schema)}) USING parquet "
+                       f"COMMENT '{_quote(comment)}' LOCATION '{_quote(path)}'")
+        self.spark.catalog.refreshTable(f"{layer}.{name}")
+        return self.read(layer, name)
+
     def _same_shape(self, layer: str, name: str, df: DataFrame) -> bool:
         """True for an existing unpartitioned table with the columns of ``df``."""
         if not self.exists(layer, name):

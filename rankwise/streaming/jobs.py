@@ -7,12 +7,13 @@ output is exactly-once:
 
 * append-only results go to the built-in file sink, whose commit log makes a
   replayed batch invisible twice;
-* aggregated results (daily arrivals, the upserted panel) keep their state in
-  the state store and publish complete tables through
-  ``LayeredCatalog.publish``, which is idempotent per batch.
+* daily arrivals keep their counts in the state store (one row per file and
+  day) and publish complete tables through ``LayeredCatalog.publish``;
+* the upserted panel keeps no state: each batch is reduced to one row per area
+  and year and merged with the stored rows, so merging a batch twice changes
+  nothing.
 
-No watermark is used: late rows are never dropped.  Daily arrival state is
-one row per (file, day); upsert state is one row per (area, year).
+No watermark is used: late rows are never dropped.
 
 State and output folders are keyed by the source folder, so streams over
 different inputs never mix.
@@ -27,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.operators.conform import candidates, clean_rows, keep_first, silver_order
+from rankwise.operators.conform import TRIMMED, canonical_names, keep_first, read_values, silver_order
 from rankwise.operators.curation import PARSED, parse_replies
 from rankwise.plans.common import CLEANED_ROWS_SQL, RAW_UNIFIED_SQL, table_folder
 from rankwise.plans.curation import PARSED_REPLIES_SQL
@@ -100,7 +101,8 @@ def landing_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     unified = unify(streams, layout)
     ckpt, out = _dirs(spark, "landing_unified", source_dir)
     _run(unified.writeStream.format("parquet").option("checkpointLocation", ckpt).option("path", out))
-    return spark.read.parquet(out)
+    return LayeredCatalog(spark).attach(LAYER, f"landing_unified_{source_token(source_dir)}", out, unified.schema,
+                                        "Streamed landing rows in common text columns")
 
 
 def landing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,12 +129,10 @@ def landing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.read(LAYER, table)
 
 
-def upsert_panel(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Replace stored rows by key with the updated rows."""
-    keys = [S.entity, S.period]
-    if stored is None:
-        return updates
-    return stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+def latest_rows(rows: DataFrame, name: str = S.entity) -> DataFrame:
+    """One row per name and year: the latest landed, ties broken by the conforming order."""
+    order = [-F.unix_micros("landed_at"), *silver_order()]
+    return keep_first(rows, [name, S.period], order, [S.rank, *S.measures, "landed_at"])
 
 
 def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
@@ -140,8 +140,8 @@ def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
     """Upsert ``updates`` into a table partitioned by year, rewriting only the
     years they touch.
 
-    Each touched year is merged (stored rows of that year whose key is not
-    updated, plus the updates) into a fresh folder, and the year's partition is
+    Each touched year is merged (the latest of the stored and the updated row
+    per area) into a fresh folder, and the year's partition is
     repointed to it; other years keep their files.  The years touched by one
     batch are few (bounded by the number of periods) and read to the driver.
     Replaying a batch repeats the same merge, so the result is unchanged.
@@ -157,7 +157,8 @@ def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
     for year in years:
         fresh = updates.where(F.col(S.period) == year)
         stored = catalog.read(LAYER, table).where(F.col(S.period) == year)
-        merged = upsert_panel(stored.select(*fresh.columns), fresh).drop(S.period)
+        merged = latest_rows(stored.select(*fresh.columns).unionByName(fresh)).select(
+            *[c for c in fresh.columns if c != S.period])
         folder = f"{base}/{S.period}={year}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
         merged.write.parquet(folder)
         spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({S.period}={year}) "
@@ -174,18 +175,16 @@ def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge streamed landing rows into a stored panel keyed by (area, year):
     the latest landed row wins, ties broken by the conforming order.
 
-    The streaming aggregate keeps the best row per key in the state store
-    (combined map-side per batch); each batch's changed keys replace their
-    stored rows in the years they touch, so the table never holds a key twice
-    and a batch rewrites only its own years.
+    A batch is first reduced per landed name, so the variant lookup sees one
+    row per name and year however often an area is delivered; then it is merged
+    into the years it touches.
     """
     folder = table_folder(spark, source_dir)
     layout = load_layout(folder.read("layout_columns"))
     streams = [read_stream(spark, folder, t) for t in LANDING_TABLES]
-    cands = candidates(clean_rows(unify(streams, layout), folder.read("name_variants")))
-    order = [-F.unix_micros("landed_at"), *silver_order()]
-    best = keep_first(cands, [S.entity, S.period], order, [S.rank, *S.measures, "landed_at"])
-    best = best.select(*S.columns, "landed_at")
+    valid = read_values(unify(streams, layout)).where(F.col("reason").isNull()).select(
+        TRIMMED, S.period, S.rank, *S.measures, "landed_at")
+    variants = folder.read("name_variants")
     table = f"panel_upsert_{source_token(source_dir)}"
     catalog = LayeredCatalog(spark)
     ckpt = _state_dir(catalog, table, "panel_upsert", source_dir)
@@ -194,19 +193,21 @@ def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         fp = f"batch-{batch_id}"
         if catalog.fingerprint(LAYER, table) == fp:
             return
-        reduced = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once per year it touches
+        named = canonical_names(latest_rows(batch, TRIMMED), F.col(TRIMMED), variants, S.entity)
+        # Read once per year it touches.
+        reduced = latest_rows(named).select(*S.columns, "landed_at").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merge_into_years(catalog, table, reduced, fp, {CHECKPOINT_KEY: ckpt})
         finally:
             reduced.unpersist()
 
-    _run(best.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(merge))
+    _run(valid.writeStream.option("checkpointLocation", ckpt).foreachBatch(merge))
     return catalog.read(LAYER, table).select(*S.columns, "landed_at")
 
 
 def reply_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse streamed replies: parsed ones flow to the parsed-reply sink,
-    unreadable and missing ones to the quarantine sink (both exactly-once).
+    """Parse streamed replies: parsed ones flow to the parsed-reply table,
+    unreadable and missing ones to the quarantine table (both exactly-once).
     Returns the quarantine."""
     folder = table_folder(spark, source_dir)
     parsed = parse_replies(read_stream(spark, folder, "model_replies"),
@@ -218,7 +219,10 @@ def reply_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
         "reply_id", "model_name", "requested_at", "status", "reply_text")
     _run(good.writeStream.format("parquet").option("checkpointLocation", good_ckpt).option("path", good_out))
     _run(bad.writeStream.format("parquet").option("checkpointLocation", bad_ckpt).option("path", bad_out))
-    return spark.read.parquet(bad_out)
+    catalog, token = LayeredCatalog(spark), source_token(source_dir)
+    catalog.attach(LAYER, f"replies_parsed_{token}", good_out, good.schema, "Streamed replies that could be read")
+    return catalog.attach(LAYER, f"reply_quarantine_{token}", bad_out, bad.schema,
+                          "Streamed replies that could not be read, with their status")
 
 
 # ---- Expected-result SQL (DuckDB) ------------------------------------------

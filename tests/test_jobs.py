@@ -182,3 +182,14 @@ def test_layered_refresh_follows_a_changed_variant_table(spark, sf_tiny, tmp_pat
     stored = spark.table("silver.panel").count()
     assert stored == layers.silver_conform(spark, str(tmp_path)).count()
     assert stored != layers.silver_conform(spark, sf_tiny).count()
+
+
+def test_streamed_tables_are_named_and_follow_the_sink_log(spark, only_2015):
+    from rankwise.session import source_token
+    rows = streams.landing_stream_ingest(spark, only_2015)
+    streams.reply_stream_quarantine(spark, only_2015)
+    token = source_token(only_2015)
+    assert spark.table(f"streams.landing_unified_{token}").count() == rows.count()
+    assert "MetadataLogFileIndex" in rows._jdf.queryExecution().executedPlan().toString()
+    replies = TableFolder(spark, only_2015).read("model_replies").count()
+    assert spark.table(f"streams.replies_parsed_{token}").count() + spark.table(f"streams.reply_quarantine_{token}").count() == replies
