@@ -17,32 +17,49 @@ _BLOCK = 1 << 20
 
 @dataclass(frozen=True)
 class Model:
-    """A weight for each hashed n-gram that a text holds, and an intercept."""
+    """Per hashed n-gram its log-count ratio and its weight, and an intercept."""
 
+    ratio: np.ndarray
     weights: np.ndarray
     intercept: float
 
+    def logit(self, text: str | None) -> float:
+        grams, density = features(text)
+        return float(self.weights[grams] @ scaled(grams, density, self.ratio)) + self.intercept
 
-def features(text: str | None) -> np.ndarray:
-    """The hashed character n-grams that occur in a text, each once, in order.
+
+def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed character n-grams of a text, each once and in order, and how many there are per 1,000 bytes.
 
     Letters A-Z count as lower case; every text gets an outer space on both sides.
     """
     data = np.frombuffer(b" " + (text or "").encode().lower() + b" ", np.uint8)
-    held = np.zeros(1 << FEATURE_BITS, bool)
+    grams, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for start in range(0, len(data), _BLOCK):
         part = data[start : start + _BLOCK + max(LENGTHS) - 1].astype(np.uint32)
         for length in LENGTHS:
-            size = len(part) - length + 1
+            size = min(len(part) - length + 1, _BLOCK)
             if size > 0:
                 mixed = np.full(size, length, np.uint32)
                 for i in range(length):
                     mixed = (mixed ^ part[i : i + size]) * np.uint32(16777619)
-                held[(mixed * np.uint32(2654435769)) >> np.uint32(32 - FEATURE_BITS)] = True
-    return np.flatnonzero(held).astype(np.int32)
+                found, count = np.unique((mixed * np.uint32(2654435769)) >> np.uint32(32 - FEATURE_BITS), return_counts=True)
+                grams.append(found)
+                counts.append(count)
+    held, places = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(places, np.concatenate(counts), len(held))
+    return held.astype(np.int32), (1000 * total / len(data)).astype(np.float32)
+
+
+def scaled(grams: np.ndarray, density: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Densities times their log-count ratios, as a vector of length one, so that long texts weigh as short ones."""
+    values = ratio[grams] * density
+    return values / max(float(np.linalg.norm(values)), 1e-9)
 
 
-def fit(examples: list[np.ndarray], labels: np.ndarray, share: float, epochs: int = 20, step: float = 0.02) -> Model:
+def fit(
+    examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, share: float, epochs: int = 15, step: float = 3.0
+) -> Model:
     """Logistic regression on features scaled by their log-count ratio between the classes.
 
     `share` is the true share of toxic documents, to which the intercept is set
@@ -53,44 +70,47 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, share: float, epochs: in
     prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     toxic = int(labels.sum())
     if not 0 < toxic < len(labels):
-        return Model(np.zeros(size, np.float32), prior)
-    counts = [np.ones(size), np.ones(size)]
-    for held, label in zip(examples, labels):
-        counts[label][held] += 1
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    scale, weights, intercept = ratio**2, ratio * 0.0, 0.0
+        return Model(np.zeros(size, np.float32), np.zeros(size, np.float32), prior)
+    sums = [np.ones(size), np.ones(size)]
+    for (grams, density), label in zip(examples, labels):
+        sums[label][grams] += density
+    ratio = (np.log(sums[1] / sums[1].sum()) - np.log(sums[0] / sums[0].sum())).astype(np.float32)
+    inputs = [scaled(grams, density, ratio) for grams, density in examples]
+    weights, intercept = np.zeros(size, np.float32), 0.0
     order = np.random.default_rng(0)
     for epoch in range(epochs):
-        pace = step / (1 + epoch)
+        pace = step / (1 + 0.3 * epoch)
         for n in order.permutation(len(examples)):
-            held = examples[n]
-            logit = np.clip(weights[held].sum() + intercept, -30, 30)
+            grams = examples[n][0]
+            logit = np.clip(weights[grams] @ inputs[n] + intercept, -30, 30)
             error = labels[n] - 1 / (1 + np.exp(-logit))
-            weights[held] += pace * error * scale[held]
+            weights[grams] += np.float32(pace * error) * inputs[n]
             intercept += pace * error
     balance = np.log(toxic / (len(labels) - toxic))
-    return Model(weights.astype(np.float32), float(intercept - balance + prior))
+    return Model(ratio, weights, float(intercept - balance + prior))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> Model:
     """Fit on labelled documents: `docs` has `doc_id` and `text`, `labels` has `doc_id` and `toxic`.
 
     At most `rows_per_class` documents of each class are used, chosen by a hash
-    of their id; only their n-gram numbers reach the driver. Rows with a null id
+    of their id; only their n-grams' numbers and densities reach the driver. Rows with a null id
     or label are not used.
     """
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     chosen = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
 
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t).tobytes() for t in texts])
+    @F.pandas_udf("grams binary, density binary")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        held = (features(t) for t in texts)
+        return pd.DataFrame([(g.tobytes(), d.tobytes()) for g, d in held], columns=["grams", "density"])
 
     # At most 2 * rows_per_class ids.
     sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "toxic", encoded("text").alias("held"))
     rows = sorted(sample.collect(), key=lambda r: (r["doc_id"], r["toxic"], r["held"]))
-    return fit([np.frombuffer(r["held"], np.int32) for r in rows], np.array([r["toxic"] for r in rows], int), share)
+    examples = [(np.frombuffer(r["held"]["grams"], np.int32), np.frombuffer(r["held"]["density"], np.float32)) for r in rows]
+    return fit(examples, np.array([r["toxic"] for r in rows], int), share)
 
 
 def score(text: Column, model: Model) -> Column:
@@ -99,7 +119,7 @@ def score(text: Column, model: Model) -> Column:
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            logits = np.array([float(model.weights[features(t)].sum()) + model.intercept for t in texts], float)
+            logits = np.array([model.logit(t) for t in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
 
     return of(text)
