@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rankwise.llm.storage import stored
 from rankwise.llm.text import let, words
 
+SALTS = 16
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -76,8 +78,11 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.count("*").alias("n"), F.min("id").alias("first"))
         .filter(F.col("n") >= tree.docs)
     )
+    # A hot template's lines are dealt over several tasks, each of which gets a copy of its first document.
+    salted = matched.withColumn("salt", F.pmod(F.xxhash64("id", "body"), F.lit(SALTS)))
+    copies = first.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     return (
-        matched.join(first, ["leaf", "template"])
+        salted.join(copies, ["leaf", "template", "salt"])
         .filter(~F.col("id").eqNullSafe(F.col("first")))
         .groupBy("id", "body")
         .agg(F.collect_set("line").alias("lines"))
