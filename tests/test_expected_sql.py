@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from rankwise.plans import curation, layers, quality, regions, reports, snapshots
+from rankwise.plans import curation, layers, quality, region_dashboard, regions, reports, snapshots
 from rankwise.streaming import jobs as streams
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -66,6 +66,7 @@ CASES = [
     (curation, "curated_country_count", None),
     (curation, "insights_list", None),
     (curation, "dashboard_refresh", None),
+    (region_dashboard, "region_dashboard_refresh", None),
     (snapshots, "panel_snapshot_as_of", None),
     (streams, "landing_stream_ingest", None),
     (streams, "landing_arrivals_daily", None),
