@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,9 @@ class Tree:
     """Shape of the tree and what counts as recurring.
 
     A leaf holds the lines of one token count whose first `depth` tokens agree.
-    In a leaf, a token is part of the template where at least `docs` documents
-    carry it at that place, and a variable field elsewhere. A template recurs if
-    at least `docs` documents carry it and at least `fixed` of its tokens are
-    not variable.
+    The template of a line is the `fixed` share of its tokens that the most
+    documents of the leaf carry at their places; the others are variable fields.
+    A template recurs if at least `docs` documents carry it.
     """
 
     depth: int = 3
@@ -40,12 +40,34 @@ def line_leaves(docs: DataFrame, id_col: str, text_col: str, tree: Tree) -> Data
     return lines.filter(F.col("content").rlike(r"[^\x20\x09-\x0D]")).withColumn("leaf", leaf)
 
 
+def line_templates(places: DataFrame, tree: Tree) -> DataFrame:
+    """The template of each line form that can have a recurring one.
+
+    `places` has a row per token of a form: `leaf`, `form`, `n` (documents with
+    the form), `size` (tokens of the form), `place` and `token`. Fields are told
+    from fixed tokens by their order alone, so that a template stays the same when
+    all its tokens become more frequent. `marks` holds the tokens of the form that
+    `docs` documents carry.
+    """
+    frequent = places.groupBy("leaf", "place", "token").agg(F.sum("n").alias("in_docs")).filter(F.col("in_docs") >= tree.docs)
+    least = F.ceil(F.round(F.col("size") * tree.fixed, 6)).cast("int")
+    return (
+        places.join(frequent, ["leaf", "place", "token"])
+        .groupBy("leaf", "form", "n", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("in_docs", "place", "token")), asc=False).alias("marks"))
+        .filter(F.size("marks") >= least)
+        .withColumn("template", F.xxhash64(F.slice("marks", F.lit(1), least)))
+    )
+
+
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tree: Tree = Tree()) -> DataFrame:
     """Lines to drop: all lines of recurring templates but those of the first document that has one.
 
     Returns `id`, `body` (a hash of the text, which tells apart rows with equal
     ids) and `lines`, the places of the lines, counted from 0. Leaves and
-    templates are only ever counted, never gathered, whatever their size.
+    templates are only ever counted, never gathered, whatever their size. Field
+    values that a large template makes frequent can hide a small one of the same
+    leaf, so the lines left over are gone through again until no template is found.
     """
     lines = stored(line_leaves(docs, id_col, text_col, tree))
     busy = stored(
@@ -59,34 +81,39 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy("leaf", "form")
         .agg(F.count("*").alias("n"), F.any_value("tokens").alias("tokens"))
     )
-    places = stored(forms.select("leaf", "form", "n", F.posexplode("tokens").alias("place", "token")))
-    fixed = places.groupBy("leaf", "place", "token").agg(F.sum("n").alias("in_docs")).filter(F.col("in_docs") >= tree.docs)
-    templates = stored(
-        places.join(fixed, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "form")
-        .agg(
-            F.bit_xor(F.when(F.col("in_docs").isNotNull(), F.xxhash64("place", "token"))).alias("template"),
-            (F.count("in_docs") / F.count("*")).alias("share"),
-        )
-        .filter(F.col("share") >= tree.fixed)
-        .select("leaf", "form", "template")
-    )
-    matched = stored(held.select("leaf", "form", "id", "body", "line").join(templates, ["leaf", "form"]))
-    first = stored(
-        matched.select("leaf", "template", "id", "body").distinct()
-        .groupBy("leaf", "template")
-        .agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        .filter(F.col("n") >= tree.docs)
+    places = stored(
+        forms.select("leaf", "form", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "word"))
+        .select("leaf", "form", "n", "size", "place", F.xxhash64("word").alias("token"))
     )
-    # A hot template's lines are dealt over several tasks, each of which gets a copy of its first document.
+    rest = held.select("leaf", "form", "id", "body", "line")
+    found = []
+    while True:
+        templates = stored(line_templates(places, tree))
+        matched = stored(rest.join(templates.select("leaf", "form", "template"), ["leaf", "form"]))
+        first = stored(
+            matched.select("leaf", "template", "id", "body").distinct()
+            .groupBy("leaf", "template")
+            .agg(F.count("*").alias("n"), F.min("id").alias("first"))
+            .filter(F.col("n") >= tree.docs)
+        )
+        found.append(later_lines(matched, first))
+        if first.isEmpty():
+            break
+        rest = matched.join(first, ["leaf", "template"], "left_anti").drop("template")
+        left = templates.join(first, ["leaf", "template"], "left_anti")
+        places = stored(left.select("leaf", "form", "n", "size", F.explode("marks").alias("mark")).select("leaf", "form", "n", "size", "mark.place", "mark.token"))
+    return reduce(DataFrame.unionByName, found).groupBy("id", "body").agg(F.collect_set("line").alias("lines"))
+
+
+def later_lines(matched: DataFrame, first: DataFrame) -> DataFrame:
+    """The lines of the templates in `first` outside the first document of each.
+
+    A hot template's lines are dealt over several tasks, each of which gets a copy
+    of its first document.
+    """
     salted = matched.withColumn("salt", F.pmod(F.xxhash64("id", "body"), F.lit(SALTS)))
     copies = first.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return (
-        salted.join(copies, ["leaf", "template", "salt"])
-        .filter(~F.col("id").eqNullSafe(F.col("first")))
-        .groupBy("id", "body")
-        .agg(F.collect_set("line").alias("lines"))
-    )
+    return salted.join(copies, ["leaf", "template", "salt"]).filter(~F.col("id").eqNullSafe(F.col("first"))).select("id", "body", "line")
 
 
 def drop_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tree: Tree = Tree()) -> DataFrame:

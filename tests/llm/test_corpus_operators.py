@@ -78,6 +78,18 @@ def test_lines_of_a_recurring_template_are_dropped_but_once(spark, docs, empty):
     assert templates.drop_recurring(empty).count() == 0
 
 
+@pytest.mark.parametrize("count", [500, 5000])
+def test_fields_with_frequent_values_stay_variable(spark, count):
+    # Made-up notices; those of the small template have field values that the large one makes frequent.
+    draw = random.Random(count)
+    names, cities = ([prose(n, 1) for n in range(a, a + 100)] for a in (0, 100))
+    texts = [f"Posted here by {draw.choice(names)} from {draw.choice(cities)} in our news section today" for _ in range(count)]
+    texts += [f"Posted here by {draw.choice(names)} near {draw.choice(cities)} at their local office yesterday" for _ in range(12)]
+    rows = [(n, t, "en", "s", 0, "") for n, t in enumerate(texts)]
+    got = templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).filter("dropped = 0").collect()
+    assert {r["doc"]["doc_id"] for r in got} == {0, count}
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = simhash.near_duplicates(docs, 3, 2).collect()
     marks = [(r["doc_id"], int(r["fingerprint"], 16)) for r in rows]
