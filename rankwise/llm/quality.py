@@ -16,14 +16,15 @@ from rankwise.llm.storage import stored
 from rankwise.llm.text import SPACE, let, words
 
 WINDOW = 8
+SALTS = 16
 
 
 @dataclass(frozen=True)
 class Limits:
     """Thresholds of the rules.
 
-    A line is removed from a host's documents when over `line_docs` of them and
-    over `line_share` of them carry it. A document is rejected when it has under
+    A line is removed from a host's documents when over `line_docs` of them
+    carry it, however many the host has. A document is rejected when it has under
     `min_words` words, over `repeat_share` of them repeated, or under
     `own_share` of them left after line removal.
     """
@@ -31,7 +32,6 @@ class Limits:
     min_words: int = 20
     repeat_share: float = 0.3
     line_docs: int = 10
-    line_share: float = 0.01
     own_share: float = 0.3
 
 
@@ -86,29 +86,23 @@ def line_keys(text: Column) -> Column:
 
 
 def frequent_lines(docs: DataFrame, host: str, text: str, limits: Limits) -> DataFrame:
-    """Per host, the keys of lines that go: `host` and `keys`.
+    """Per text with lines that go: `host`, `body` (a hash of the text) and `keys` of these lines.
 
-    Documents with equal texts count once. A host has at most its mean lines a
-    document divided by `line_share` such lines, whatever its size.
+    Documents with equal texts count once. A line that most documents of a host
+    carry is dealt over several tasks, each of which gets a copy of its key.
     """
-    bodies = docs.filter(F.col(text).isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64(text).alias("body"), F.array_distinct(line_keys(F.col(text))).alias("keys")
-    )
-    sizes = bodies.groupBy("host").agg(F.count_distinct("body").alias("host_docs"))
-    counts = (
-        bodies.select("host", "body", F.explode("keys").alias("key"))
+    lines = stored(
+        docs.filter(F.col(text).isNotNull())
+        .select(F.col(host).alias("host"), F.xxhash64(text).alias("body"), F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key"))
         .filter("key is not null")
-        .groupBy("host", "key")
-        .agg(F.count_distinct("body").alias("docs"))
-        .filter(F.col("docs") > limits.line_docs)
     )
-    return (
-        counts.alias("c")
-        .join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
-        .filter(F.col("docs") > limits.line_share * F.col("host_docs"))
-        .groupBy("c.host")
-        .agg(F.collect_list("key").alias("keys"))
+    frequent = stored(
+        lines.groupBy("host", "key").agg(F.count_distinct("body").alias("docs")).filter(F.col("docs") > limits.line_docs).select("host", "key")
     )
+    salted = lines.withColumn("salt", F.pmod("body", F.lit(SALTS))).alias("l")
+    copies = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))).alias("f")
+    same = F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.key") == F.col("f.key")) & (F.col("l.salt") == F.col("f.salt"))
+    return salted.join(copies, same, "left_semi").groupBy("host", "body").agg(F.collect_set("key").alias("keys"))
 
 
 def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source", text: str = "text") -> DataFrame:
@@ -122,7 +116,7 @@ def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source", tex
     """
     removed = stored(frequent_lines(docs, host, text, limits))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    joined = rows.join(removed, F.col(f"doc.{host}").eqNullSafe(F.col("host")), "left")
+    joined = rows.join(removed, F.col(f"doc.{host}").eqNullSafe(F.col("host")) & (F.xxhash64(f"doc.{text}") == F.col("body")), "left")
     body = F.coalesce(F.col(f"doc.{text}"), F.lit(""))
 
     def goes(keys: Column, i: Column) -> Column:

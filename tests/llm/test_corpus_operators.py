@@ -69,6 +69,13 @@ def test_furniture_lines_go_and_documents_of_nothing_else_are_rejected(spark):
     assert not got[99]["kept"]
 
 
+def test_furniture_lines_go_from_large_hosts_too(spark):
+    line = "all rights reserved by the owners of this page"
+    rows = [(n, prose(n, 30) + (f"\n{line}" if n < 12 else ""), "en", None, 0, "") for n in range(1500)]
+    got = quality.assess(spark.createDataFrame(rows, SCHEMA)).select("doc.doc_id", "quality.text").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {n: prose(n, 30) for n in range(1500)}
+
+
 def test_lines_of_a_recurring_template_are_dropped_but_once(spark, docs, empty):
     rows = [(n, f"{prose(n, 40)}\nPosted by user{n} on day {n * 37} with 12 replies", "en", "s", 0, "") for n in range(20)]
     got = {r["doc"]["doc_id"]: r["text"] for r in templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
