@@ -190,6 +190,9 @@ def learn(held: np.ndarray, rounds: int = 200) -> np.ndarray:
 
     `held` counts deleted tokens by bucket and by the ratio of their pair estimate
     to their word estimate, in steps of 1/FINE binary orders; column 0 is no pair.
+    A bucket without deleted tokens takes the weight of the nearest one below it that
+    has some, or else above it: all training documents together make a context more
+    frequent than it was in learning. Bucket 0, of contexts never seen, lends to none.
     """
     ratio = np.concatenate([[0.0], 2.0 ** ((np.arange(2 * SPREAD + 1) - SPREAD) / FINE)])
     total = held.sum(axis=1)
@@ -199,6 +202,10 @@ def learn(held: np.ndarray, rounds: int = 200) -> np.ndarray:
         share = mixed / (mixed + 1 - weight[:, None])
         weight = np.where(total > 0, (held * share).sum(axis=1) / np.maximum(total, 1), 0.0)
         weight = np.minimum(weight, 1 - 1e-6)
+    learned = np.flatnonzero(total[1:] > 0) + 1
+    if len(learned):
+        below = np.searchsorted(learned, np.arange(1, len(held)), side="right") - 1
+        weight[1:] = weight[learned[np.maximum(below, 0)]]
     return weight
 
 

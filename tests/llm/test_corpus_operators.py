@@ -195,6 +195,13 @@ def test_scores_count_like_a_plain_model(docs, empty):
     assert language_model.scores(empty, F.lit(1), 3).count() == 0
 
 
+def test_contexts_more_frequent_than_any_in_learning_keep_their_pairs():
+    held = np.zeros((6, 2 * language_model.SPREAD + 2))
+    held[0, 0], held[2, -1], held[3, 0], held[3, -1] = 5, 9, 4, 4
+    weight = language_model.learn(held)
+    assert weight[0] == 0 and weight[1] == weight[2] > weight[3] > 0 and weight[4] == weight[5] == weight[3]
+
+
 def test_toxicity_is_learned_from_labels(spark, empty):
     # Made-up words stand for insults.
     rows = [(n, prose(500 + n, 80) + (" zzqqzz wwkkww" if n % 2 else ""), "", "", 0, "") for n in range(200)] + [(900, None, "", "", 0, "")]
