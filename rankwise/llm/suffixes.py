@@ -91,7 +91,8 @@ def shared(one: bytes, other: bytes) -> int:
 def neighbours(ordered: DataFrame) -> DataFrame:
     """Compare each suffix with the one before and the one after it in its partition.
 
-    Returns a span of repeated words per match (`id`, `first`, `end`, `other`), and
+    Returns the span of repeated words around each suffix that has a match (`id`,
+    `start`, `head`, `first`, `end`), and
     the first and last suffix of the partition with `edge` set.
     """
     kind = dict(ordered.dtypes)["id"]
@@ -107,17 +108,19 @@ def neighbours(ordered: DataFrame) -> DataFrame:
             last = batch.iloc[-1:]
             head = rows["head"].to_numpy()
             ids, starts, after, before = (rows[c].tolist() for c in ("id", "start", "after", "before"))
-            spans = []
+            reach: dict[int, tuple[int, int]] = {}
             for n in np.flatnonzero(head[1:] == head[:-1]).tolist():
                 right, left = shared(after[n], after[n + 1]), shared(before[n], before[n + 1])
-                for a, b in ((n, n + 1), (n + 1, n)):
-                    spans.append((ids[a], starts[a] - left, starts[a] + HEAD + right, ids[b], False))
-            found = pd.DataFrame(spans, columns=["id", "first", "end", "other", "edge"])
+                for m in (n, n + 1):
+                    most = reach.get(m, (0, 0))
+                    reach[m] = max(left, most[0]), max(right, most[1])
+            spans = [(ids[m], starts[m], head[m], starts[m] - a, starts[m] + HEAD + b, False) for m, (a, b) in reach.items()]
+            found = pd.DataFrame(spans, columns=["id", "start", "head", "first", "end", "edge"])
             yield pd.concat([found, edges[columns].assign(edge=True)])
         if last is not None:
             yield last[columns].assign(edge=True)
 
-    schema = f"id {kind}, first long, end long, other {kind}, edge boolean, start long, head long, after binary, before binary"
+    schema = f"id {kind}, first long, end long, edge boolean, start long, head long, after binary, before binary"
     names = [part.split()[0] for part in schema.split(", ")]
 
     def typed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,13 +134,17 @@ def neighbours(ordered: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages that occur more than once in the corpus.
 
-    Returns a row per passage: the id, `first_word`, `end_word` (exclusive),
-    `n_words` and `other_id`, a document (or the same one) that has it too. Every
+    Returns a row per passage and document: the id, `first_word`, `end_word`
+    (exclusive), `n_words`, `class_id`, the smallest id of all documents that have
+    the passage, and `class_word`, where it begins there. The copy in `class_id`
+    has a row too. Passages that touch or overlap in a document stay apart if their
+    copies lie in different documents or places. Every
     repeat of LEAST words or more is found, and none under HEAD words: both copies
     keep a suffix at the same word of it, since which suffixes are kept depends on
     the words around them alone. A span reaches, past what both copies keep, as far
     as its sorted neighbours agree in one-byte codes of the surrounding words, so a
-    few words at its ends can be missing where copies differ close by. Sorted suffixes are dealt out by range, places
+    few words at its ends can be missing where copies differ close by, or be shared
+    with another copy than that in `class_id`. Sorted suffixes are dealt out by range, places
     included, so a passage that millions of documents share is spread over tasks.
     Null texts have no passages; rows with a null id are left out.
     """
@@ -145,18 +152,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = stored(suffixes(docs, id_col, text_col))
     compared = stored(neighbours(kept.repartitionByRange(*order).sortWithinPartitions(*order)))
     # Two rows for each partition: neighbours that the partitioning set apart.
-    edges = neighbours(compared.filter("edge").select("id", "start", "head", "after", "before").coalesce(1).sortWithinPartitions(*order))
-    spans = compared.unionByName(edges).filter("not edge").groupBy("id", "first", "end").agg(F.min("other").alias("other"))
-    before = Window.partitionBy("id").orderBy("first", "end")
-    opens = F.coalesce(F.col("first") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    edges = stored(neighbours(compared.filter("edge").select("id", "start", "head", "after", "before").coalesce(1).sortWithinPartitions(*order)))
+    spans = compared.unionByName(edges).filter("not edge").select("id", "start", "head", "first", "end")
+    # Suffixes with equal heads are copies of one another.
+    classes = stored(spans.groupBy("head").agg(F.min(F.struct("id", "start")).alias("least")))
+    moved = F.col("least.start") - F.col("start")
+    placed = spans.join(classes, "head").select(
+        "id", "first", "end", F.col("least.id").alias("class"), (F.col("first") + moved).alias("class_first"), (F.col("end") + moved).alias("class_end")
+    )
+    before = Window.partitionBy("id", "class").orderBy("first", "end", "class_first")
+    apart = (
+        (F.col("first") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)))
+        | (F.col("class_first") > F.lag("class_end").over(before))
+        | (F.col("class_end") < F.lag("class_first").over(before))
+    )
     passages = (
-        spans.withColumn("opens", opens.cast("int"))
+        placed.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("id", "passage")
-        .agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"), F.min("other").alias("other_id"))
+        .groupBy("id", "class", "passage")
+        .agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"), F.greatest(F.min("class_first"), F.lit(0)).alias("class_word"))
     )
     return passages.select(
-        F.col("id").alias(id_col), "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_id"
+        F.col("id").alias(id_col), "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), F.col("class").alias("class_id"), "class_word"
     )
 
 

@@ -181,6 +181,16 @@ def test_repeated_passages_are_found(spark, docs, empty):
     assert suffixes.repeated_passages(empty).count() == 0
 
 
+def test_adjoining_passages_keep_the_documents_of_each(spark):
+    one, two = prose(78, 60), prose(79, 60)
+    texts = {1: one, 5: two, 6: two, 9: f"{one} {two}"}
+    rows = [(n, f"{prose(400 + n, 30)} {t} {prose(500 + n, 30)}", "", "", 0, "") for n, t in texts.items()]
+    got = suffixes.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["class_id"], r["doc_id"], r["first_word"], r["end_word"], r["class_word"]) for r in got) == [
+        (1, 1, 30, 90, 30), (1, 9, 30, 90, 30), (5, 5, 30, 90, 30), (5, 6, 30, 90, 30), (5, 9, 90, 150, 30)
+    ]
+
+
 def test_scores_count_like_a_plain_model(docs, empty):
     single = docs.dropDuplicates(["doc_id"])
     role = (F.col("doc_id") % 3).cast("int")
