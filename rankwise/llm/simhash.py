@@ -131,9 +131,11 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     so a group costs its distinct fingerprints, not its pairs.
     """
     marked = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("bits")))
-    prints = stored(marked.groupBy("bits").agg(F.min("id").alias("node")))
-    grouped = components(links(prints.filter("node is not null"), max_bits))
-    labels = prints.join(grouped, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    prints = stored(marked.groupBy("bits").agg(F.min("id").alias("least")).withColumn("node", F.col("bits")))
+    grouped = components(links(prints, max_bits))
+    placed = stored(prints.join(grouped, "node", "left").select("bits", "least", F.coalesce("component", "node").alias("component")))
+    least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    labels = placed.join(least, "component").select("bits", "component_id")
     return marked.join(labels, "bits").select(F.col("id").alias(id_col), as_hex(F.col("bits")).alias("fingerprint"), "component_id")
 
 

@@ -107,6 +107,13 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty, 3, 2).count() == 0
 
 
+def test_rows_without_id_link_near_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle: text.cast("long"))
+    rows = [(7, "0"), (None, "3"), (4, "15"), (None, "4080"), (9, "-1")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(7, 4), (None, 4), (4, 4), (None, None), (9, 9)}
+
+
 @pytest.mark.parametrize("bits", [1, 2, 3, 5])
 def test_anchors_join_every_pair_within_the_threshold(spark, bits):
     draw = random.Random(bits)
