@@ -40,12 +40,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows that share an id count as one document. Rows without an id are kept.
+    Rows that share an id but not the text are documents of their own. A row without
+    an id is kept only if no row of its group has one, and then one of them.
     """
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    one = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("doc"))
-    return one.select("doc.*").unionByName(docs.filter("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("body"))
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    groups = near_duplicates(keyed.select("key", "doc.text"), shingle=3, max_bits=2, id_col="key")
+    first = groups.filter(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.join(first, "key", "left_semi").groupBy("key").agg(F.max("doc").alias("doc")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

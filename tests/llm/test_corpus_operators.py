@@ -231,6 +231,15 @@ def test_toxicity_is_learned_from_labels(spark, empty):
     assert df.select(toxicity.score(F.col("text"), nothing).alias("s")).filter("s < 0.5").count() == 201
 
 
+def test_near_dedup_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (prose(n, 80) for n in range(600, 604))
+    rows = [(n, t, "", "", 0, "") for n, t in [(1, a), (1, b), (2, b), (None, c), (3, c), (None, d), (None, d)]]
+    got = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted([("1", a), ("1", b), ("3", c), ("None", d)])
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, empty):
     import corpus_pipeline
 
