@@ -7,6 +7,7 @@ document left with too little of its own is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,15 +86,19 @@ def line_keys(text: Column) -> Column:
     )
 
 
-def frequent_lines(docs: DataFrame, host: str, text: str, limits: Limits) -> DataFrame:
-    """Per text with lines that go: `host`, `body` (a hash of the text) and `keys` of these lines.
+def removed_lines(docs: DataFrame, host: str, text: str, limits: Limits) -> DataFrame:
+    """Per text with lines that go: `host`, `body` (a hash of the text), `keys` of these lines and `gone`, their words.
 
     Documents with equal texts count once. A line that most documents of a host
     carry is dealt over several tasks, each of which gets a copy of its key.
     """
+    held = F.arrays_zip(
+        line_keys(F.col(text)).alias("key"), F.transform(F.split(F.col(text), "\n"), lambda x: F.size(words(x))).alias("words")
+    )
+    # The outer form spares Spark a filter that would split every text twice.
     lines = stored(
-        docs.filter(F.col(text).isNotNull())
-        .select(F.col(host).alias("host"), F.xxhash64(text).alias("body"), F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key"))
+        docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("body"), F.posexplode_outer(held).alias("line", "held"))
+        .select("host", "body", "line", "held.*")
         .filter("key is not null")
     )
     frequent = stored(
@@ -102,68 +107,60 @@ def frequent_lines(docs: DataFrame, host: str, text: str, limits: Limits) -> Dat
     salted = lines.withColumn("salt", F.pmod("body", F.lit(SALTS))).alias("l")
     copies = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))).alias("f")
     same = F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.key") == F.col("f.key")) & (F.col("l.salt") == F.col("f.salt"))
-    return salted.join(copies, same, "left_semi").groupBy("host", "body").agg(F.collect_set("key").alias("keys"))
-
+    going = salted.join(copies, same, "left_semi").select("host", "body", "line", "key", "words").distinct()
+    return going.groupBy("host", "body").agg(F.collect_set("key").alias("keys"), F.sum("words").alias("gone"))
 
-def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source", text: str = "text") -> DataFrame:
-    """Judge every document.
 
-    Returns one row per row of `docs`: `doc`, the row as it came, and `quality`
-    with `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`,
-    `own_words` (left after line removal), `base_failed`, `kept` and `text`
-    without removed lines. A null text counts as empty and is rejected; rows with
-    a null host form a host of their own; repeated rows are judged alike.
-    """
-    removed = stored(frequent_lines(docs, host, text, limits))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    joined = rows.join(removed, F.col(f"doc.{host}").eqNullSafe(F.col("host")) & (F.xxhash64(f"doc.{text}") == F.col("body")), "left")
-    body = F.coalesce(F.col(f"doc.{text}"), F.lit(""))
-
-    def goes(keys: Column, i: Column) -> Column:
-        return F.coalesce(F.array_contains(F.col("keys"), F.get(keys, i)), F.lit(False))
+def measures(text: Column) -> Column:
+    """The counts of one text that the base rules go by."""
 
     def of_words(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            repeated_lines(text).cast("long").alias("n_dup_lines"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
         )
 
-    def split_lines(keys: Column) -> Column:
-        lines = F.split(body, "\n")
-        return F.when(
-            F.arrays_overlap(keys, F.col("keys")),
-            F.struct(
-                F.array_join(F.filter(lines, lambda _, i: ~goes(keys, i)), "\n").alias("text"),
-                F.size(words(F.array_join(F.filter(lines, lambda _, i: goes(keys, i)), " "))).alias("gone"),
-            ),
-        )
+    return let(words(text), of_words)
 
-    measured = joined.select(
-        "doc",
-        let(words(body), of_words).alias("m"),
-        F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        repeated_lines(body).cast("long").alias("n_dup_lines"),
-        F.when(F.col("keys").isNotNull(), let(line_keys(body), split_lines)).alias("cut"),
-    ).select("doc", "m.*", "n_symbols", "n_dup_lines", "cut")
-    base_failed = (F.col("n_words") < limits.min_words) | (
-        100 * F.col("n_repeat_words") > 100 * limits.repeat_share * F.col("n_words")
-    )
-    own = F.col("n_words") - F.coalesce(F.col("cut.gone"), F.lit(0))
-    verdict = measured.select(
-        "*", base_failed.alias("base_failed"), own.alias("own_words"), F.coalesce("cut.text", F.col(f"doc.{text}")).alias("text")
-    )
-    kept = ~F.col("base_failed") & (F.col("own_words") >= limits.own_share * F.col("n_words"))
-    return verdict.select(
-        "doc",
-        F.struct(
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "own_words", "base_failed", kept.alias("kept"), "text"
-        ).alias("quality"),
+
+def without_lines(text: Column, keys: Column) -> Column:
+    """`text` without the lines that `keys` name."""
+    lines = F.split(text, "\n")
+    return let(line_keys(text), lambda of: F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.array_contains(keys, F.get(of, i)), F.lit(False))), "\n"))
+
+
+def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source", text: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
+    """Judge every document.
+
+    Returns one row per row of `docs`: `doc`, the row as it came (or only its columns
+    `carry`), and `quality` with `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`,
+    `n_repeat_words`, `own_words` (left after line removal), `base_failed`, `kept`
+    and, where the text is carried, `text` without removed lines. A null text counts
+    as empty and is rejected; rows with a null host form a host of their own;
+    repeated rows are judged alike; texts of any length are read whole. Texts that
+    are not carried stay out of the shuffle.
+    """
+    columns = docs.columns if carry is None else carry
+    removed = stored(removed_lines(docs, host, text, limits))
+    body = F.coalesce(F.col(text), F.lit(""))
+    measured = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"), F.col(host).alias("of"), F.xxhash64(text).alias("hash"), measures(body).alias("m")
     )
+    with_text = text in columns
+    # A merge join at any size: where texts move, they do so once, whether or not the other side is small.
+    joined = measured.join(removed.hint("merge") if with_text else removed, F.col("of").eqNullSafe(F.col("host")) & (F.col("hash") == F.col("body")), "left")
+    base_failed = (F.col("m.n_words") < limits.min_words) | (100 * F.col("m.n_repeat_words") > 100 * limits.repeat_share * F.col("m.n_words"))
+    own = F.col("m.n_words") - F.coalesce("gone", F.lit(0))
+    left = F.when(F.col("keys").isNull(), F.col(f"doc.{text}")).otherwise(without_lines(F.col(f"doc.{text}"), F.col("keys"))) if with_text else None
+    quality = [own.alias("own_words"), base_failed.alias("base_failed"), (~base_failed & (own >= limits.own_share * F.col("m.n_words"))).alias("kept")]
+    return joined.select("doc", F.struct("m.*", *quality, *([left.alias("text")] if with_text else [])).alias("quality"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict for all documents."""
-    judged = assess(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    judged = assess(spark.read.parquet(f"{source_dir}/documents.parquet"), carry=["doc_id"])
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "own_words")
     return judged.select("doc.doc_id", *(f"quality.{n}" for n in names))

@@ -67,7 +67,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids) and `lines`, the places of the lines, counted from 0. Leaves and
     templates are only ever counted, never gathered, whatever their size. Field
     values that a large template makes frequent can hide a small one of the same
-    leaf, so the lines left over are gone through again until no template is found.
+    leaf, so what is left of a leaf is gone through again until it has no template.
+    Other leaves make no difference to it.
     """
     lines = stored(line_leaves(docs, id_col, text_col, tree))
     busy = stored(
@@ -93,14 +94,15 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         first = stored(
             matched.select("leaf", "template", "id", "body").distinct()
             .groupBy("leaf", "template")
-            .agg(F.count("*").alias("n"), F.min("id").alias("first"))
+            .agg(F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "body")).alias("first"))
             .filter(F.col("n") >= tree.docs)
         )
         found.append(later_lines(matched, first))
         if first.isEmpty():
             break
-        rest = matched.join(first, ["leaf", "template"], "left_anti").drop("template")
-        left = templates.join(first, ["leaf", "template"], "left_anti")
+        changed = first.select("leaf").distinct()
+        rest = matched.join(changed, "leaf", "left_semi").join(first, ["leaf", "template"], "left_anti").drop("template")
+        left = templates.join(changed, "leaf", "left_semi").join(first, ["leaf", "template"], "left_anti")
         places = stored(left.select("leaf", "form", "n", "size", F.explode("marks").alias("mark")).select("leaf", "form", "n", "size", "mark.place", "mark.token"))
     return reduce(DataFrame.unionByName, found).groupBy("id", "body").agg(F.collect_set("line").alias("lines"))
 
@@ -113,15 +115,16 @@ def later_lines(matched: DataFrame, first: DataFrame) -> DataFrame:
     """
     salted = matched.withColumn("salt", F.pmod(F.xxhash64("id", "body"), F.lit(SALTS)))
     copies = first.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return salted.join(copies, ["leaf", "template", "salt"]).filter(~F.col("id").eqNullSafe(F.col("first"))).select("id", "body", "line")
+    return salted.join(copies, ["leaf", "template", "salt"]).filter(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("body") == F.col("first.body")))).select("id", "body", "line")
 
 
 def drop_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tree: Tree = Tree()) -> DataFrame:
     """Every document without its recurring lines.
 
     Returns per row of `docs`: `doc`, the row as it came, `text` (null stays
-    null) and `dropped`, the number of lines taken out. Rows with a null id are
-    documents like any other, but never the one that keeps a template's lines.
+    null) and `dropped`, the number of lines taken out. The row with the smallest id
+    keeps a template's lines; rows without an id come last, and of equal ids the least
+    text hash is first.
     """
     gone = stored(recurring_lines(docs, id_col, text_col, tree))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))

@@ -58,6 +58,9 @@ def test_quality_measures_match_plain_counts(docs, empty):
         held = {i + k for i in range(len(words) - 7) if grams[tuple(words[i : i + 8])] > 1 for k in range(8)}
         q = r["quality"]
         assert (q["n_words"], q["n_repeat_words"]) == (len(words), len(held))
+        lines = [x for x in (r["doc"]["text"] or "").split("\n") if x.split()]
+        assert (q["word_chars"], q["n_dup_lines"]) == (sum(map(len, words)), len(lines) - len(set(lines)))
+        assert q["n_symbols"] == sum((r["doc"]["text"] or "").count(c) for c in "#*$%&|<>")
         assert q["base_failed"] == (len(words) < 20 or 100 * len(held) > 30 * len(words))
 
 
@@ -97,6 +100,26 @@ def test_fields_with_frequent_values_stay_variable(spark, count):
     assert {r["doc"]["doc_id"] for r in got} == {0, count}
 
 
+def test_leaves_do_not_depend_on_each_other(spark):
+    # Made-up notices whose fields are too mixed for a template of their own.
+    draw = random.Random(4)
+    alone = [(n, "Sold at once " + " ".join(draw.choice("abc") for _ in range(6)), "en", "s", 0, "") for n in range(40)]
+    other = [(100 + n, f"Call us now for offer {prose(n, 1)} today", "en", "s", 0, "") for n in range(20)]
+
+    def dropped(rows):
+        return {r["doc"]["doc_id"]: r["dropped"] for r in templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    together = dropped(alone + other)
+    assert dropped(alone) == {n: together[n] for n in range(40)}
+    assert sum(together[100 + n] for n in range(20)) == 19
+
+
+def test_a_template_of_rows_without_id_is_kept_once(spark):
+    rows = [(None, f"Posted by user{n} on day {n} with many replies\n{prose(n, 20)}", "en", "s", 0, "") for n in range(15)]
+    got = templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["dropped"] for r in got) == [0] + [1] * 14
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = simhash.near_duplicates(docs, 3, 2).collect()
     marks = [(r["doc_id"], int(r["fingerprint"], 16)) for r in rows]
@@ -243,7 +266,9 @@ def test_near_dedup_keeps_one_row_of_each_group_whatever_the_ids(spark):
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, empty):
     import corpus_pipeline
 
-    for df in (docs, empty):
+    odd = docs.withColumn("a.dot", F.lit(1)).withColumn("tags", F.create_map(F.lit("k"), F.lit("v")))
+    for df in (odd, empty):
+        docs = df
         for name, stage in corpus_pipeline.STAGES:
             df = corpus_pipeline.stored(stage(spark, df, ""))
             assert name == "packing" or df.columns == docs.columns
