@@ -8,7 +8,7 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.llm.mixing import document_mix
@@ -26,6 +26,11 @@ def _with_text(docs: DataFrame, text: Column) -> list[Column]:
     return [new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
 
 
+def _whole(docs: DataFrame) -> Column:
+    """A row of `docs` as one struct, whatever its columns are called."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject poor documents and take page furniture out of the others."""
     return assess(docs).filter("quality.kept").select(*_with_text(docs, F.col("quality.text")))
@@ -44,10 +49,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     an id is kept only if no row of its group has one, and then one of them.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("body"))
-    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
-    groups = near_duplicates(keyed.select("key", "doc.text"), shingle=3, max_bits=2, id_col="key")
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), shingle=3, max_bits=2, id_col="key")
     first = groups.filter(F.col("key") == F.col("component_id")).select("key").distinct()
-    return keyed.join(first, "key", "left_semi").groupBy("key").agg(F.max("doc").alias("doc")).select("doc.*")
+    # Rows with equal keys have equal texts: one of them stays. Both steps go by the key, so texts move once.
+    others = [F.col(f"doc.`{f.name}`") for f in docs.schema if f.name not in ("doc_id", "text") and "map<" not in f.dataType.simpleString()]
+    row = F.row_number().over(Window.partitionBy("key").orderBy(*others or ["key"]))
+    keyed = docs.select(key.alias("key"), _whole(docs).alias("doc"))
+    return keyed.join(first, "key", "left_semi").withColumn("row", row).filter("row = 1").select("doc.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = document_mix(docs).filter("copies > 0").select(
         "id", F.col("source").alias("of"), "size", F.sequence(F.lit(1), "copies").alias("copies")
     )
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.size(words(F.col("text"))).cast("long").alias("words"))
+    rows = docs.select(_whole(docs).alias("doc"), F.size(words(F.col("text"))).cast("long").alias("words"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & F.col("doc.source").eqNullSafe(F.col("of")) & (F.col("words") == F.col("size"))
     return rows.join(mixed, same).select("doc", F.explode("copies")).select("doc.*")
 
