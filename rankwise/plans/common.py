@@ -7,6 +7,8 @@ independently what each job returns and are used by the tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators.conform import conform
@@ -38,26 +40,30 @@ def panel_from_landing(spark: SparkSession, source_dir: str,
     return conform(raw_unified(folder, spec), folder.read("name_variants"), spec)
 
 
-def materialized_panel(spark: SparkSession, source_dir: str,
-                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The conformed panel of a folder, stored once per version of its inputs.
+def stored_per_version(spark: SparkSession, source_dir: str, name: str, comment: str,
+                       build: Callable[[], DataFrame], rules: str = "") -> DataFrame:
+    """What ``build`` makes of a folder's landing tables, stored once per version of them.
 
-    The panel is published as ``silver.panel_<token of the folder>`` together
+    The result is published as ``silver.<name>_<token of the folder>`` together
     with the rules version and an identity of the landing, variant and layout
     files, taken from their listing alone.  While these are unchanged, every
-    job reads the stored panel without touching the landing data; any
+    job reads the stored table without touching the landing data; any
     changed, added or removed file rebuilds it.
     """
     folder = table_folder(spark, source_dir)
     identity = files_identity(spark, [folder.path(t) for t in (*LANDING_TABLES, "name_variants", "layout_columns")])
-    fingerprint = f"{identity}:{RULES_VERSION}:{spec!r}"
-    catalog, name = LayeredCatalog(spark), f"panel_{source_token(source_dir)}"
-    if catalog.fingerprint(PANEL_LAYER, name) == fingerprint:
-        return catalog.read(PANEL_LAYER, name)
-    return catalog.publish(
-        panel_from_landing(spark, source_dir, spec), PANEL_LAYER, name,
-        "Conformed panel of one landing folder, kept per version of its input files",
-        fingerprint=fingerprint)
+    fingerprint = f"{identity}:{RULES_VERSION}:{rules}"
+    catalog, table = LayeredCatalog(spark), f"{name}_{source_token(source_dir)}"
+    if catalog.fingerprint(PANEL_LAYER, table) == fingerprint:
+        return catalog.read(PANEL_LAYER, table)
+    return catalog.publish(build(), PANEL_LAYER, table, comment, fingerprint=fingerprint)
+
+
+def materialized_panel(spark: SparkSession, source_dir: str,
+                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The conformed panel of a folder, stored once per version of its inputs."""
+    return stored_per_version(spark, source_dir, "panel", "Conformed panel of one landing folder, kept per version of its input files",
+                              lambda: panel_from_landing(spark, source_dir, spec), repr(spec))
 
 
 def panel_and_periods(spark: SparkSession, source_dir: str,

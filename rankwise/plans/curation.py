@@ -2,7 +2,7 @@
 
 Replies are parsed once per version of their files and stored; every job reads
 that stored parse.  The curated and insight tables are replaced only after it
-is complete, and only if some reply could be read.
+is complete.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def _replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_folder(spark, source_dir).read("model_replies")
 
 
-def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
+def parsed_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored parse of a folder's replies, renewed when their files change."""
     identity = files_identity(spark, [table_folder(spark, source_dir).path("model_replies")])
     catalog, name = LayeredCatalog(spark), f"replies_{source_token(source_dir)}"
@@ -49,42 +49,42 @@ def reply_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
     return LayeredCatalog(spark).publish(
-        _parsed(spark, source_dir), LAYER, "parsed_replies",
+        parsed_replies(spark, source_dir), LAYER, "parsed_replies",
         "Model replies parsed once into picks, insights and reasoning, with a status")
 
 
 def validated_picks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Picked names that exist in the panel, in reply order, repeats kept."""
-    return C.validated_picks(_parsed(spark, source_dir), materialized_panel(spark, source_dir))
+    return C.validated_picks(parsed_replies(spark, source_dir), materialized_panel(spark, source_dir))
 
 
 def unmatched_picks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Picked names matching no panel area, flagged if a loose match exists."""
-    return C.unmatched_picks(_parsed(spark, source_dir), materialized_panel(spark, source_dir))
+    return C.unmatched_picks(parsed_replies(spark, source_dir), materialized_panel(spark, source_dir))
 
 
 def numbered_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed reply's insights as numbered rows, stamped with the model,
     stored as ``gold.numbered_insights`` (also when there are none)."""
     return LayeredCatalog(spark).publish(
-        C.number_insights(_parsed(spark, source_dir), _replies(spark, source_dir)), LAYER, "numbered_insights",
+        C.number_insights(parsed_replies(spark, source_dir), _replies(spark, source_dir)), LAYER, "numbered_insights",
         "Model insights numbered in reply order")
 
 
 def _curated(spark: SparkSession, source_dir: str, parsed: DataFrame | None = None) -> DataFrame:
-    parsed = parsed if parsed is not None else _parsed(spark, source_dir)
+    parsed = parsed if parsed is not None else parsed_replies(spark, source_dir)
     return C.curate(parsed, materialized_panel(spark, source_dir), _replies(spark, source_dir))
 
 
 def curation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reply: picks, matched picks, curated rows and insights."""
-    return C.reply_coverage(_parsed(spark, source_dir), _replies(spark, source_dir),
+    return C.reply_coverage(parsed_replies(spark, source_dir), _replies(spark, source_dir),
                             materialized_panel(spark, source_dir))
 
 
 def model_reply_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per model: replies parsed, unreadable, missing, cut off and empty."""
-    return C.reply_quality(_parsed(spark, source_dir))
+    return C.reply_quality(parsed_replies(spark, source_dir))
 
 
 def curated_top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,8 +120,8 @@ def store_curation(spark: SparkSession, replies: DataFrame, panel: DataFrame,
     ``reply_quarantine`` (error and missing replies with their reason),
     ``ai_curated`` and ``ai_insights``.  The curated and insight tables are
     replaced only after every reply has been parsed and stored, and both
-    derive from that stored parse.  If no reply could be read, tables from an
-    earlier run stay as they are.  Returns the stored curated table.
+    derive from that stored parse: without a readable reply both are empty.
+    Returns the stored curated table.
     """
     catalog = LayeredCatalog(spark)
     parsed = catalog.publish(
@@ -131,9 +131,6 @@ def store_curation(spark: SparkSession, replies: DataFrame, panel: DataFrame,
         "reply_id", "model_name", "requested_at", F.col("status").alias("reason"), "reply_text")
     catalog.publish(quarantine, LAYER, f"{prefix}reply_quarantine",
                     "Model replies that could not be read, with the reason")
-    tables = [f"{prefix}ai_curated", f"{prefix}ai_insights"]
-    if parsed.where(F.col("status") == C.PARSED).isEmpty() and all(catalog.exists(LAYER, t) for t in tables):
-        return catalog.read(LAYER, tables[0])
     curated = catalog.publish(C.curate(parsed, panel, replies), LAYER, f"{prefix}ai_curated",
                               "Every panel row of each area validly picked by a model reply")
     catalog.publish(C.number_insights(parsed, replies), LAYER, f"{prefix}ai_insights",
@@ -151,7 +148,7 @@ def curation_from_replies(spark: SparkSession, source_dir: str) -> DataFrame:
 def curated_pick_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per validly picked area: how many replies picked it, for which prompt
     groups, by how many models, and whether every readable model did."""
-    parsed = _parsed(spark, source_dir)
+    parsed = parsed_replies(spark, source_dir)
     models = parsed.where(F.col("status") == C.PARSED).agg(F.count_distinct("model_name")).first()[0]
     picks = C.validated_picks(parsed, materialized_panel(spark, source_dir)).select("reply_id", "country").distinct()
     return (picks.join(parsed.select("reply_id", "prompt_group", "model_name"), "reply_id").groupBy("country")
@@ -169,7 +166,7 @@ def curation_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     one row, so both change together; ``gold.replay_unchanged`` lists the runs
     that changed nothing. Returns the panel rows of the picks that stand.
     """
-    catalog, parsed = LayeredCatalog(spark), _parsed(spark, source_dir)
+    catalog, parsed = LayeredCatalog(spark), parsed_replies(spark, source_dir)
     catalog.publish(parsed.where(F.col("status") != C.PARSED).select("prompt_group", "reply_id", "requested_at", "status"),
                     LAYER, "replay_unchanged", "Model runs that changed no stored picks, with their status")
     run = F.struct("requested_at", "reply_id", "model_name", "status", "picks", "insights")

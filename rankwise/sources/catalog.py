@@ -8,7 +8,8 @@ table, a metadata-only step).  Consequences:
   version in place, and a rerun simply publishes a new complete version;
 * a table may be rebuilt from its own previous contents;
 * the table's schema is replaced on every publish;
-* nothing is ever deleted: old versions stay until an operator removes them.
+* old versions stay until ``remove_unused`` is called, which removes those that
+  this process published; it only lists those of earlier runs.
 
 Table locations live under the session's warehouse folder (or a given root),
 one folder per layer schema.
@@ -16,6 +17,7 @@ one folder per layer schema.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -28,6 +30,9 @@ from rankwise.session import warehouse_root
 
 FINGERPRINT_KEY = "rankwise.inputs"
 SWAP_ATTEMPTS = 3
+VERSION = re.compile(r"v([0-9]+)_[0-9a-f]{8}")
+# Folders that this process has published in full: nothing else is ever removed.
+_published: set[str] = set()
 
 
 def _quote(s: str) -> str:
@@ -103,6 +108,7 @@ class LayeredCatalog:
         if not partition_by and self._same_shape(layer, name, df):
             # One catalog change: readers see the old version or the new one.
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(version)}'")
+            _published.add(version)
             self._retag(qualified, tags)
             self.spark.catalog.refreshTable(f"{layer}.{name}")
             return self.read(layer, name)
@@ -117,10 +123,53 @@ class LayeredCatalog:
             except AnalysisException:
                 if attempt == SWAP_ATTEMPTS - 1:
                     raise
+        _published.add(version)
         if partition_by:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return self.read(layer, name)
 
+    def _files(self, path: str):
+        """The file system that holds ``path``, and the path as it takes it."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark._jsc.hadoopConfiguration()), where
+
+    def unused_versions(self, layer: str, name: str) -> list[str]:
+        """Complete stored versions of a table that no table of the catalog reads.
+
+        Only versions older than the one in use count: a newer or unfinished one
+        may still be on its way into the catalog. A table that does not exist has
+        none, as its first version may be being written.
+        """
+        if not self.exists(layer, name):
+            return []
+        current = VERSION.search(self.location(layer, name))
+        if not current:
+            return []
+        used = set()
+        for schema in self.spark.catalog.listDatabases():
+            for table in self.spark.catalog.listTables(schema.name):
+                if not table.isTemporary and table.tableType != "VIEW":
+                    used.update(VERSION.findall(self.location(schema.name, table.name)))
+        base = f"{self.root}/{layer}.db/{name}"
+        fs, folder = self._files(base)
+        found = []
+        for entry in fs.listStatus(folder):
+            version = VERSION.fullmatch(entry.getPath().getName())
+            if version and int(version[1]) < int(current[1]) and version[1] not in used:
+                path = f"{base}/{version[0]}"
+                if fs.exists(self._files(f"{path}/_SUCCESS")[1]):
+                    found.append(path)
+        return sorted(found)
+
+    def remove_unused(self, layer: str, name: str) -> list[str]:
+        """Remove the unused versions of a table that this process published; returns their folders."""
+        removed = [path for path in self.unused_versions(layer, name) if path in _published]
+        for path in removed:
+            fs, folder = self._files(path)
+            fs.delete(folder, True)
+            _published.discard(path)
+        return removed
+
     def attach(self, layer: str, name: str, path: str, schema: T.StructType, comment: str) -> DataFrame:
         """Name a folder that a stream writes as table ``layer.name`` and return it."""
         self.ensure_schema(layer)

@@ -135,6 +135,15 @@ def latest_rows(rows: DataFrame, name: str = S.entity) -> DataFrame:
     return keep_first(rows, [name, S.period], order, [S.rank, *S.measures, "landed_at"])
 
 
+def put_year(catalog: LayeredCatalog, table: str, year: int, rows: DataFrame) -> None:
+    """Write one year of a table into a fresh folder and point its partition there."""
+    folder = f"{catalog.location(LAYER, table)}/{S.period}={year}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(folder)
+    partition = f"ALTER TABLE {catalog.table_name(LAYER, table)} {{}} PARTITION ({S.period}={year})"
+    catalog.spark.sql(f"{partition.format('ADD IF NOT EXISTS')} LOCATION '{folder}'")
+    catalog.spark.sql(f"{partition.format('')} SET LOCATION '{folder}'")
+
+
 def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
                      fingerprint: str, properties: dict[str, str]) -> None:
     """Upsert ``updates`` into a table partitioned by year, rewriting only the
@@ -152,18 +161,13 @@ def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
                         fingerprint=fingerprint, properties=properties)
         return
     qualified = catalog.table_name(LAYER, table)
-    base = catalog.location(LAYER, table)
     years = sorted(r[0] for r in updates.select(S.period).distinct().collect())
     for year in years:
         fresh = updates.where(F.col(S.period) == year)
         stored = catalog.read(LAYER, table).where(F.col(S.period) == year)
         merged = latest_rows(stored.select(*fresh.columns).unionByName(fresh)).select(
             *[c for c in fresh.columns if c != S.period])
-        folder = f"{base}/{S.period}={year}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(folder)
-        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({S.period}={year}) "
-                  f"LOCATION '{folder}'")
-        spark.sql(f"ALTER TABLE {qualified} PARTITION ({S.period}={year}) SET LOCATION '{folder}'")
+        put_year(catalog, table, year, merged)
     spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{FINGERPRINT_KEY}' = '{fingerprint}')")
     spark.catalog.refreshTable(f"{LAYER}.{table}")
 
@@ -171,19 +175,27 @@ def merge_into_years(catalog: LayeredCatalog, table: str, updates: DataFrame,
 UPSERT_COMMENT = "Panel maintained by upserting streamed landing rows, partitioned by year"
 
 
+def valid_stream(spark: SparkSession, folder: TableFolder) -> DataFrame:
+    """Streamed landing rows that pass the conforming rules, with values read and the name trimmed."""
+    layout = load_layout(folder.read("layout_columns"))
+    streams = [read_stream(spark, folder, t) for t in LANDING_TABLES]
+    return read_values(unify(streams, layout)).where(F.col("reason").isNull()).select(
+        TRIMMED, S.period, S.rank, *S.measures, "landed_at")
+
+
+def latest_of_batch(batch: DataFrame, variants: DataFrame) -> DataFrame:
+    """One row per area and year of a batch. It is first reduced per landed name, so the
+    variant lookup sees one row per name and year however often an area is delivered."""
+    named = canonical_names(latest_rows(batch, TRIMMED), F.col(TRIMMED), variants, S.entity)
+    return latest_rows(named).select(*S.columns, "landed_at")
+
+
 def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge streamed landing rows into a stored panel keyed by (area, year):
-    the latest landed row wins, ties broken by the conforming order.
-
-    A batch is first reduced per landed name, so the variant lookup sees one
-    row per name and year however often an area is delivered; then it is merged
-    into the years it touches.
+    the latest landed row wins, ties broken by the conforming order. Each batch
+    is reduced and then merged into the years it touches.
     """
     folder = table_folder(spark, source_dir)
-    layout = load_layout(folder.read("layout_columns"))
-    streams = [read_stream(spark, folder, t) for t in LANDING_TABLES]
-    valid = read_values(unify(streams, layout)).where(F.col("reason").isNull()).select(
-        TRIMMED, S.period, S.rank, *S.measures, "landed_at")
     variants = folder.read("name_variants")
     table = f"panel_upsert_{source_token(source_dir)}"
     catalog = LayeredCatalog(spark)
@@ -193,15 +205,14 @@ def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         fp = f"batch-{batch_id}"
         if catalog.fingerprint(LAYER, table) == fp:
             return
-        named = canonical_names(latest_rows(batch, TRIMMED), F.col(TRIMMED), variants, S.entity)
         # Read once per year it touches.
-        reduced = latest_rows(named).select(*S.columns, "landed_at").persist(StorageLevel.MEMORY_AND_DISK)
+        reduced = latest_of_batch(batch, variants).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merge_into_years(catalog, table, reduced, fp, {CHECKPOINT_KEY: ckpt})
         finally:
             reduced.unpersist()
 
-    _run(valid.writeStream.option("checkpointLocation", ckpt).foreachBatch(merge))
+    _run(valid_stream(spark, folder).writeStream.option("checkpointLocation", ckpt).foreachBatch(merge))
     return catalog.read(LAYER, table).select(*S.columns, "landed_at")
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import pytest
 
-from rankwise.plans import curation, layers, quality, region_dashboard, regions, reports, snapshots
+from rankwise.plans import curation, layers, quality, region_dashboard, regions, reports, revisions, snapshots
 from rankwise.streaming import jobs as streams
+from rankwise.streaming import upkeep
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -68,6 +69,9 @@ CASES = [
     (curation, "dashboard_refresh", None),
     (region_dashboard, "region_dashboard_refresh", None),
     (snapshots, "panel_snapshot_as_of", None),
+    (revisions, "picks_at_request", None),
+    (revisions, "panel_reconciliation", None),
+    (upkeep, "yearly_reports_upkeep", None),
     (streams, "landing_stream_ingest", None),
     (streams, "landing_arrivals_daily", None),
     (streams, "panel_stream_upsert", None),

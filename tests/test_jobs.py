@@ -175,7 +175,11 @@ def test_layered_refresh_follows_a_changed_variant_table(spark, sf_tiny, tmp_pat
     for name in os.listdir(sf_tiny):
         if name.split(".")[0] in ("landing_layout_a", "landing_layout_b", "landing_layout_c", "layout_columns", "name_variants"):
             source = f"{sf_tiny}/{name}"
-            (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, tmp_path / name)
+            # Contents only: the originals may be read-only.
+            if os.path.isdir(source):
+                shutil.copytree(source, tmp_path / name, copy_function=shutil.copyfile)
+            else:
+                shutil.copyfile(source, tmp_path / name)
     layers.layered_refresh(spark, str(tmp_path)).collect()
     spark.read.parquet(f"{sf_tiny}/name_variants.parquet").limit(0).toPandas().astype("string").to_parquet(tmp_path / "name_variants.parquet")
     layers.layered_refresh(spark, str(tmp_path)).collect()
