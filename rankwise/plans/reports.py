@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators import fit, movers, reports
+from rankwise.operators import agreement, fit, movers, reports
 from rankwise.plans.common import (exact_mean_sql, materialized_panel, panel_and_periods,
                                    table_folder, with_panel)
 from rankwise.spec import DEFAULT_SPEC, END_PERIOD, START_PERIOD
@@ -107,6 +107,11 @@ def frequent_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return movers.frequent_leaders(materialized_panel(spark, source_dir), 5, 8)
 
 
+def rank_order_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far any two years rank the areas in the same order, by Kendall's tau."""
+    return agreement.rank_order_agreement(materialized_panel(spark, source_dir))
+
+
 # ---- Expected-result SQL (DuckDB) ------------------------------------------
 
 TOP10_PER_YEAR_SQL = with_panel("""
@@ -215,3 +220,21 @@ SELECT CAST(row_number() OVER (ORDER BY n_top5 DESC, country) AS INTEGER) AS pos
 FROM (SELECT country, count(*) AS n_top5 FROM panel WHERE happiness_rank <= 5 GROUP BY country)
 ORDER BY n_top5 DESC, country LIMIT 8
 """)
+
+RANK_ORDER_AGREEMENT_SQL = with_panel(""",
+years AS (SELECT DISTINCT year FROM panel),
+shared AS (SELECT a.year, b.year AS other_year, a.country, a.happiness_rank AS x, b.happiness_rank AS y
+           FROM panel a JOIN panel b ON a.country = b.country AND a.year < b.year),
+pairs AS (SELECT a.year, a.other_year, count(*) FILTER (WHERE (a.x < b.x AND a.y < b.y) OR (a.x > b.x AND a.y > b.y)) AS n_agreeing,
+                 count(*) FILTER (WHERE (a.x < b.x AND a.y > b.y) OR (a.x > b.x AND a.y < b.y)) AS n_opposed,
+                 count(*) FILTER (WHERE a.x <> b.x) AS p, count(*) FILTER (WHERE a.y <> b.y) AS q
+          FROM shared a JOIN shared b ON a.year = b.year AND a.other_year = b.other_year AND a.country < b.country
+          GROUP BY a.year, a.other_year),
+sizes AS (SELECT year, other_year, count(*) AS n FROM shared GROUP BY year, other_year)
+SELECT a.year, b.year AS other_year, coalesce(s.n, 0) AS n_countries, coalesce(p.n_agreeing, 0) AS n_agreeing,
+       coalesce(p.n_opposed, 0) AS n_opposed,
+       CASE WHEN p.p > 0 AND p.q > 0 THEN (p.n_agreeing - p.n_opposed) / sqrt(p.p::DOUBLE * p.q::DOUBLE) END AS tau
+FROM years a JOIN years b ON a.year < b.year
+LEFT JOIN pairs p ON p.year = a.year AND p.other_year = b.year
+LEFT JOIN sizes s ON s.year = a.year AND s.other_year = b.year
+""")

@@ -39,6 +39,7 @@ CASES = [
     (reports, "rank_score_gaps", None),
     (reports, "panel_completeness", None),
     (reports, "directory_mismatches", None),
+    (reports, "rank_order_agreement", None),
     (reports, "rank_matrix", None),
     (reports, "rank_delta", None),
     (reports, "top_improvers", None),
