@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("landing_layout_a", "landing_layout_b", "landing_layout_c", "place_directory",
-          "name_variants", "layout_columns", "model_replies")
+          "name_variants", "layout_columns", "model_replies", "reply_prompts")
 
 
 def data_root() -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from rankwise.plans import curation, layers, quality, region_dashboard, regions, reports, revisions, snapshots
+from rankwise.plans import curation, layers, prompt_audit, quality, region_dashboard, regions, reports, revisions, snapshots
 from rankwise.streaming import jobs as streams
 from rankwise.streaming import upkeep
 from tests.compare import assert_same
@@ -70,6 +70,7 @@ CASES = [
     (curation, "dashboard_refresh", None),
     (region_dashboard, "region_dashboard_refresh", None),
     (snapshots, "panel_snapshot_as_of", None),
+    (prompt_audit, "curation_input_audit", None),
     (revisions, "picks_at_request", None),
     (revisions, "panel_reconciliation", None),
     (upkeep, "yearly_reports_upkeep", None),
