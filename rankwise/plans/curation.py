@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import curation as C
+from rankwise.operators.mentions import mentions
 from rankwise.plans.common import PANEL_SQL, RULES_VERSION, exact_mean_sql, materialized_panel, table_folder
 from rankwise.session import source_token
 from rankwise.sources.catalog import LayeredCatalog
@@ -71,6 +72,17 @@ def numbered_insights(spark: SparkSession, source_dir: str) -> DataFrame:
         "Model insights numbered in reply order")
 
 
+def insight_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel areas that each insight names, how often, and whether its reply picked them,
+    so that its claims can be checked against their figures."""
+    parsed, panel = parsed_replies(spark, source_dir), materialized_panel(spark, source_dir)
+    insights = C.number_insights(parsed, _replies(spark, source_dir))
+    picked = C.validated_picks(parsed, panel).select("reply_id", "country", F.lit(True).alias("picked")).distinct()
+    found = mentions(insights, "insight", ["reply_id", "rank"], panel, "country")
+    return (found.join(picked, ["reply_id", "country"], "left")
+            .select("reply_id", "rank", "country", "n_mentions", F.coalesce("picked", F.lit(False)).alias("picked")))
+
+
 def _curated(spark: SparkSession, source_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     parsed = parsed if parsed is not None else parsed_replies(spark, source_dir)
     return C.curate(parsed, materialized_panel(spark, source_dir), _replies(spark, source_dir))

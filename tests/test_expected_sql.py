@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from rankwise.plans import curation, layers, prompt_audit, quality, region_dashboard, regions, reports, revisions, snapshots
+from rankwise.plans import curation, layers, profiles, prompt_audit, quality, region_dashboard, regions, reports, revisions, snapshots
 from rankwise.streaming import jobs as streams
 from rankwise.streaming import upkeep
 from tests.compare import assert_same
@@ -40,6 +40,7 @@ CASES = [
     (reports, "panel_completeness", None),
     (reports, "directory_mismatches", None),
     (reports, "rank_order_agreement", None),
+    (profiles, "similar_areas", None),
     (reports, "rank_matrix", None),
     (reports, "rank_delta", None),
     (reports, "top_improvers", None),
