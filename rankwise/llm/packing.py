@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The special token of the vocabulary, which its file of ranks leaves out.
+SPECIAL = {"<|endoftext|>": 50256}
 TIERS = (1024, 512, 256)
 END = 0
 LEAST_CUT = 8
@@ -36,7 +38,7 @@ def read_ranks(path: str) -> bytes:
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
+        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=SPECIAL
     )
 
 
@@ -55,7 +57,7 @@ def slices(text: str) -> Iterator[str]:
 
 def encode(code: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a text and the end mark, as little-endian unsigned 32-bit integers."""
-    parts = [np.array(code.encode_ordinary(part), "<u4") for part in slices(text or "")]
+    parts = [np.array(code.encode(part, allowed_special="all"), "<u4") for part in slices(text or "")]
     return np.concatenate([*parts, np.array([END], "<u4")])
 
 

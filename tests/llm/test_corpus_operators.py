@@ -168,10 +168,10 @@ def test_packing_returns_every_token_once(docs, empty):
 
     folder = os.environ["TOKENIZER_DIR"]
     ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
-    single = docs.dropDuplicates(["doc_id"])
+    marked = [(-1, "One <|endoftext|> two  <|endoftext|>\n<|endoftext|><|endoftext |> end"), (-2, "<|endoftext|>")]
+    single = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).union(docs.sparkSession.createDataFrame(marked, "doc_id long, text string"))
     rows = packing.pack(single, ranks).collect()
     coder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    coder.encode_special_tokens = True
     for doc in single.collect():
         pieces = sorted((r["start"], bytes(r["ids"])) for r in rows if r["doc_id"] == doc["doc_id"])
         ids = np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist()
