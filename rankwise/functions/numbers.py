@@ -30,37 +30,40 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
-def _plain(t: Column) -> Column:
-    """True when the text holds only characters of decimal numbers."""
-    symbols = F.translate(t, "0123456789", "")
-    return F.translate(symbols, "+-.eE", "") == F.lit("")
+def _plain(text: Column) -> Column:
+    """True when the text holds only spaces and characters of decimal numbers."""
+    return ~text.rlike("[^ 0-9.eE+-]")
 
 
-def _large(text: Column | str) -> Column:
-    """A readable number beyond the exact type's range, as a finite double."""
-    t = trim_spaces(text)
-    value = t.try_cast("double")
-    return F.when(_plain(t) & (F.abs(value) < float("inf")), value)
+def _exact(text: Column) -> Column:
+    """A plain text as an exact decimal; decimals beyond the type's are cut off,
+    not rounded, so that a later rounding sees the digits as they were written."""
+    cut = F.regexp_replace(text, r"^( *[+-]?[0-9]*[.][0-9]{18})[0-9]+( *)\z", "$1")
+    return F.when(F.octet_length(text) > 20, cut.try_cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
+
+
+def _large(text: Column) -> Column:
+    """A plain text beyond the exact type's range, as a finite double."""
+    value = text.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def is_readable(text: Column | str) -> Column:
     """True when the text reads as a finite decimal number; false otherwise."""
-    return F.coalesce(parse_decimal(text).cast("double"), _large(text)).isNotNull()
+    t = _col(text)
+    return F.coalesce(_plain(t) & (F.abs(t.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def parse_decimal(text: Column | str) -> Column:
     """The text as an exact decimal, or null when it is unreadable or too large.
 
-    Equivalent to matching ``DECIMAL_PATTERN`` and casting, without a regular
-    expression per value: ``translate`` confirms that the trimmed text holds
-    only ASCII digits and ``+ - . e E``; over that alphabet the decimal cast
-    accepts exactly the pattern's language (sign, digits with an optional
-    point, optional exponent).  Decimals beyond the exact type's are cut off,
-    not rounded, so that a later rounding sees the digits as they were written.
+    Equivalent to matching ``DECIMAL_PATTERN`` and casting: the text is first
+    searched for any character that no number has, and over those that are left
+    the decimal cast, which passes over outer spaces, accepts exactly the
+    pattern's language (sign, digits with an optional point, optional exponent).
     """
-    t = trim_spaces(text)
-    digits = F.when(F.length(t) > 20, F.regexp_replace(t, r"^([+-]?[0-9]*[.][0-9]{18})[0-9]+\z", "$1")).otherwise(t)
-    return F.when(_plain(t), digits.try_cast(EXACT_DECIMAL))
+    t = _col(text)
+    return F.when(_plain(t), _exact(t))
 
 
 def parse_rank(text: Column | str) -> Column:
@@ -71,7 +74,18 @@ def parse_rank(text: Column | str) -> Column:
 
 def parse_measure(text: Column | str, scale: int = 3) -> Column:
     """The number rounded half-up to ``scale`` decimals, as a double."""
-    return F.coalesce(F.round(parse_decimal(text), scale).cast("double"), _large(text))
+    t = _col(text)
+    return F.when(_plain(t), F.coalesce(F.round(_exact(t), scale).cast("double"), _large(t)))
+
+
+def parse_measures(texts: list[str], scale: int = 3) -> Column:
+    """``parse_measure`` of several columns, as one array in their order.
+
+    The rule is stated once and applied to each text. Written out per column, it
+    makes the generated code of a stage too large for the JVM to compile, and the
+    stage several times slower.
+    """
+    return F.transform(F.array(*[F.col(t) for t in texts]), lambda t: parse_measure(t, scale))
 
 
 def is_padded(text: Column | str) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.functions.numbers import parse_measure, parse_rank, trim_spaces
+from rankwise.functions.numbers import parse_measures, parse_rank, trim_spaces
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 REJECT_REASONS = ("missing_country", "missing_score", "missing_rank", "rank_below_1")
@@ -76,9 +76,9 @@ def read_values(unified: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     """
     values = {TRIMMED: trim_spaces(spec.text_column(spec.entity)),
               spec.rank: parse_rank(spec.text_column(spec.rank))}
-    for m in spec.measures:
-        values[m] = parse_measure(spec.text_column(m), spec.scale)
-    read = unified.withColumns(values)
+    values.update({m: F.col("__measures")[i] for i, m in enumerate(spec.measures)})
+    texts = [spec.text_column(m) for m in spec.measures]
+    read = unified.withColumn("__measures", parse_measures(texts, spec.scale)).withColumns(values).drop("__measures")
     reason = (F.when(F.col(TRIMMED).isNull(), F.lit("missing_country"))
               .when(F.col(spec.score).isNull(), F.lit("missing_score"))
               .when(F.col(spec.rank).isNull(), F.lit("missing_rank"))
@@ -120,9 +120,13 @@ def silver_order(spec: PanelSpec = DEFAULT_SPEC) -> list[Column]:
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column],
-               values: list[str]) -> DataFrame:
+               values: list[str], among: Column | None = None) -> DataFrame:
     """One row per ``keys``: the values of the row that sorts first by ``order``.
 
+    With ``among``, only rows that meet it count, and keys without one are left out.
+    Unlike a filter before it, this does not compute the columns of the condition
+    twice, which counts where they are read from text.
+
     Implemented as a grouped ``min`` over a struct of the order keys followed
     by the values, so ties on every order key resolve by the values and
     identical rows collapse to one.  Partial aggregation runs before the
@@ -130,7 +134,10 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column],
     """
     fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
     fields += [F.col(v).alias(f"__v{i}") for i, v in enumerate(values)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__best"))
+    row = F.struct(*fields)
+    best = df.groupBy(*keys).agg(F.min(row if among is None else F.when(among, row)).alias("__best"))
+    if among is not None:
+        best = best.where(F.col("__best").isNotNull())
     return best.select(*keys, *[F.col(f"__best.__v{i}").alias(v) for i, v in enumerate(values)])
 
 
@@ -154,8 +161,8 @@ def conform(unified: DataFrame, variants: DataFrame,
     one deduplication after a row-level lookup, and the lookup never sees a
     hot name's raw rows.
     """
-    cands = read_values(unified, spec).where(F.col("reason").isNull())
     values = [spec.rank, *spec.measures]
-    per_name = keep_first(cands, [TRIMMED, spec.period], silver_order(spec), values)
+    per_name = keep_first(read_values(unified, spec), [TRIMMED, spec.period], silver_order(spec), values,
+                          among=F.col("reason").isNull())
     named = canonical_names(per_name, F.col(TRIMMED), variants, spec.entity)
     return dedup_panel(named, spec)

@@ -15,21 +15,21 @@ from rankwise.functions.means import mean_parts, mean_result
 from rankwise.spec import DEFAULT_SPEC, PanelSpec
 
 
-def top_ranked_per_period(panel: DataFrame, n: int = 10,
-                          spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def top_ranked_per_period(panel: DataFrame, n: int = 10, spec: PanelSpec = DEFAULT_SPEC,
+                          ordered: bool = True) -> DataFrame:
     """Rows whose stored rank is ``n`` or better, by period, rank, entity.
 
-    A filter, not a limit: tied ranks give more than ``n`` rows a period.
+    A filter, not a limit: tied ranks give more than ``n`` rows a period. With
+    ``ordered`` off, the rows come as they are, for a table that is sorted when read.
     """
-    return (panel.where(F.col(spec.rank) <= n)
-            .select(spec.period, spec.entity, spec.rank, spec.score)
-            .orderBy(spec.period, spec.rank, spec.entity))
+    top = panel.where(F.col(spec.rank) <= n).select(spec.period, spec.entity, spec.rank, spec.score)
+    return top.orderBy(spec.period, spec.rank, spec.entity) if ordered else top
 
 
-def rank_history(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Stored rank and score of every panel row, by entity then period."""
-    return (panel.select(spec.entity, spec.period, spec.rank, spec.score)
-            .orderBy(spec.entity, spec.period))
+def rank_history(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, ordered: bool = True) -> DataFrame:
+    """Stored rank and score of every panel row, by entity then period unless ``ordered`` is off."""
+    history = panel.select(spec.entity, spec.period, spec.rank, spec.score)
+    return history.orderBy(spec.entity, spec.period) if ordered else history
 
 
 def measure_averages(panel: DataFrame, keys: list[str], measures: list[str],

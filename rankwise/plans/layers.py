@@ -135,8 +135,8 @@ def write_gold(panel: DataFrame, catalog: LayeredCatalog, fingerprint: str | Non
     cached = panel.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         built = {
-            "gold_top10_per_year": reports.top_ranked_per_period(cached, 10),
-            "gold_rankings_over_time": reports.rank_history(cached),
+            "gold_top10_per_year": reports.top_ranked_per_period(cached, 10, ordered=False),
+            "gold_rankings_over_time": reports.rank_history(cached, ordered=False),
             "gold_avg_score_per_year": reports.avg_score_per_period(cached),
             "gold_factor_averages": reports.factor_averages(cached),
         }
