@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rankwise.llm.storage import stored
 
 BLOCK_TOKENS = 1 << 20
+SHARE_TOKENS = 1 << 22
 SCORED, COUNTED, DELETED = 0, 1, 2
 LEVELS = 48
 FINE = 32
@@ -42,6 +43,12 @@ def wide(data: bytes, width: int) -> np.ndarray:
     return numbers.view(np.uint64).ravel()
 
 
+def sized(numbers: np.ndarray) -> bytes:
+    """Totals in as few bytes each as the largest one needs, which the first byte tells."""
+    width = max(code_bytes(int(numbers.max(initial=0))), 1)
+    return bytes([width]) + narrow(numbers, width)
+
+
 def code_bytes(words: int) -> int:
     """Bytes that a place among so many words needs."""
     return (words.bit_length() + 7) // 8
@@ -153,13 +160,13 @@ def add_up(asked: pd.DataFrame) -> pd.DataFrame:
         seen = [np.frombuffer(data, np.uint32) for data in asked[f"{name}_seen"]]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate(seen), len(distinct)).astype(np.uint32)
+        total = np.bincount(place, np.concatenate(seen), len(distinct)).astype(np.uint64)
         places = np.split(place, ends)
-        part = np.zeros(len(distinct), np.uint32)
+        part = np.zeros(len(distinct), np.uint64)
         for n in main:
             part[places[n]] += seen[n]
-        answer[f"{name}_all"] = [total[p].tobytes() for p in places]
-        answer[f"{name}_main"] = [part[p].tobytes() if d else b"" for p, d in zip(places, asked["deleted"])]
+        answer[f"{name}_all"] = [sized(total[p]) for p in places]
+        answer[f"{name}_main"] = [sized(part[p]) if d else b"" for p, d in zip(places, asked["deleted"])]
         if name == "words":
             answer["distinct"] = [int((total > 0).sum()), *[0] * (len(asked) - 1)]
     return pd.DataFrame(answer)
@@ -172,7 +179,7 @@ ANSWER = (
 
 def joined(answers: pd.DataFrame, column: str) -> np.ndarray:
     """A block's totals in the order of its keys."""
-    return np.frombuffer(b"".join(answers.sort_values("share")[column]), np.uint32).astype(float)
+    return np.concatenate([wide(data[1:], data[0]) for data in answers.sort_values("share")[column]]).astype(float)
 
 
 def level(context: np.ndarray) -> np.ndarray:
@@ -209,7 +216,7 @@ def learn(held: np.ndarray, rounds: int = 200) -> np.ndarray:
     return weight
 
 
-def scores(docs: DataFrame, role: Column, shares: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scores(docs: DataFrame, role: Column, id_col: str = "doc_id", text_col: str = "text", share_tokens: int = SHARE_TOKENS) -> DataFrame:
     """Score every document with a model of those that `role` marks for training.
 
     `role` is SCORED, COUNTED or DELETED. Pair estimates and word estimates are
@@ -217,22 +224,22 @@ def scores(docs: DataFrame, role: Column, shares: int, id_col: str = "doc_id", t
     DELETED documents from the counts of the COUNTED ones, and both kinds count
     in the final model. Returns a row per row of `docs`: the id, `n_tokens`,
     `n_known`, `train_tokens`, `base_score` (words alone) and `score`, as log10
-    probabilities of the text and its end. Null texts count as empty. `shares` is
-    the number of partitions that the distinct pairs are dealt to.
+    probabilities of the text and its end. Null texts count as empty. The distinct
+    pairs are dealt to one partition for every `share_tokens` tokens of the corpus.
     """
     packed = stored(
         blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.cast("int").alias("role")))
     )
-    answers = stored(requests(packed, shares).groupBy("share").applyInPandas(add_up, ANSWER))
-
     def sizes(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for roles, lengths in zip(batch["roles"], batch["lengths"]):
                 count = np.bincount(np.frombuffer(roles, np.uint8), np.frombuffer(lengths, np.uint32), 3)
-                yield pd.DataFrame({"counted": [int(count[COUNTED])], "deleted": [int(count[DELETED])]})
+                yield pd.DataFrame([count.astype(np.int64)], columns=["scored", "counted", "deleted"])
 
-    sums = packed.select("roles", "lengths").mapInPandas(sizes, "counted long, deleted long").agg(F.sum("counted"), F.sum("deleted")).first()
-    counted, removed = (n or 0 for n in sums)
+    counts = packed.select("roles", "lengths").mapInPandas(sizes, "scored long, counted long, deleted long")
+    others, counted, removed = (n or 0 for n in counts.agg(F.sum("scored"), F.sum("counted"), F.sum("deleted")).first())
+    shares = (others + counted + removed) // share_tokens + 1
+    answers = stored(requests(packed, shares).groupBy("share").applyInPandas(add_up, ANSWER))
     distinct = answers.agg(F.sum("distinct")).first()[0] or 0
 
     def held(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
@@ -284,7 +291,6 @@ def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model that leaves out a held-out fifth."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     role = F.when(fold == 1, SCORED).when(fold == 0, DELETED).otherwise(COUNTED)
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    result = scores(spark.read.parquet(f"{source_dir}/documents.parquet"), role, shares)
+    result = scores(spark.read.parquet(f"{source_dir}/documents.parquet"), role)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return result.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

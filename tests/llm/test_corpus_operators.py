@@ -224,15 +224,45 @@ def test_adjoining_passages_keep_the_documents_of_each(spark):
 def test_scores_count_like_a_plain_model(docs, empty):
     single = docs.dropDuplicates(["doc_id"])
     role = (F.col("doc_id") % 3).cast("int")
-    rows = {r["doc_id"]: r for r in language_model.scores(single, role, 3).collect()}
+    rows = {r["doc_id"]: r for r in language_model.scores(single, role, share_tokens=4000).collect()}
     texts = {r["doc_id"]: [*(r["text"] or "").split(), "\n"] for r in single.collect()}
     seen = Counter(w for i, words in texts.items() if i % 3 for w in words)
     total = sum(seen.values())
+    main = Counter(w for i, words in texts.items() if i % 3 == 1 for w in words)
+    pairs, main_pairs = (Counter(p for i, words in texts.items() if i % 3 in roles for p in zip(["\n", *words], words)) for roles in ((1, 2), (1,)))
+
+    def word(w, counts):
+        return (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(seen) + 1))
+
+    # The weights by expectation-maximisation over single tokens of the deleted documents.
+    held = [(int(np.log2(main[a] + 1)), main_pairs[a, b] / max(main[a], 1), word(b, main))
+            for i, words in texts.items() if i % 3 == 2 for a, b in zip(["\n", *words], words)]
+    weight = {level: 0.5 for level, _, _ in held}
+    for _ in range(200):
+        parts = {level: [] for level in weight}
+        for level, pair, one in held:
+            parts[level].append(weight[level] * pair / (weight[level] * pair + (1 - weight[level]) * one))
+        weight = {level: min(np.mean(p), 1 - 1e-6) for level, p in parts.items()}
+
+    def mixed(a, b):
+        level = int(np.log2(seen[a] + 1))
+        near = max((n for n in weight if 0 < n <= level), default=min((n for n in weight if n), default=0))
+        share = weight[near] if seen[a] else 0
+        return share * pairs[a, b] / max(seen[a], 1) + (1 - share) * word(b, seen)
+
     for i, words in texts.items():
         base = sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in words)
+        # Ratios are kept in steps of 1/32 binary order while weights are learned.
+        assert rows[i]["score"] == pytest.approx(sum(np.log10(mixed(a, b)) for a, b in zip(["\n", *words], words)), rel=0.005)
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["train_tokens"] == total
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(words), sum(w in seen for w in words))
-    assert language_model.scores(empty, F.lit(1), 3).count() == 0
+    assert language_model.scores(empty, F.lit(1)).count() == 0
+
+
+def test_totals_of_any_size_keep_their_value():
+    for numbers in ([], [0, 0], [1, 255], [3, 1 << 33, (1 << 50) + 1]):
+        data = language_model.sized(np.array(numbers, np.uint64))
+        assert language_model.wide(data[1:], data[0]).tolist() == numbers
 
 
 def test_contexts_more_frequent_than_any_in_learning_keep_their_pairs():
