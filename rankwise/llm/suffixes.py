@@ -91,9 +91,8 @@ def shared(one: bytes, other: bytes) -> int:
 def neighbours(ordered: DataFrame) -> DataFrame:
     """Compare each suffix with the one before and the one after it in its partition.
 
-    Returns the span of repeated words around each suffix that has a match (`id`,
-    `start`, `head`, `first`, `end`), and
-    the first and last suffix of the partition with `edge` set.
+    Returns each suffix that has a match with the span of repeated words around it
+    (`first`, `end`), and the first and last suffix of the partition with `edge` set.
     """
     kind = dict(ordered.dtypes)["id"]
     columns = ["id", "start", "head", "after", "before"]
@@ -114,8 +113,8 @@ def neighbours(ordered: DataFrame) -> DataFrame:
                 for m in (n, n + 1):
                     most = reach.get(m, (0, 0))
                     reach[m] = max(left, most[0]), max(right, most[1])
-            spans = [(ids[m], starts[m], head[m], starts[m] - a, starts[m] + HEAD + b, False) for m, (a, b) in reach.items()]
-            found = pd.DataFrame(spans, columns=["id", "start", "head", "first", "end", "edge"])
+            spans = [(ids[m], starts[m], head[m], after[m], before[m], starts[m] - a, starts[m] + HEAD + b, False) for m, (a, b) in reach.items()]
+            found = pd.DataFrame(spans, columns=[*columns, "first", "end", "edge"])
             yield pd.concat([found, edges[columns].assign(edge=True)])
         if last is not None:
             yield last[columns].assign(edge=True)
@@ -131,6 +130,14 @@ def neighbours(ordered: DataFrame) -> DataFrame:
     return ordered.select(columns).mapInPandas(typed, schema)
 
 
+def compared(kept: DataFrame, order: list[str]) -> DataFrame:
+    """The suffixes that have a match beside them in `order`, those set apart by the partitioning included."""
+    found = stored(neighbours(kept.repartitionByRange(*order).sortWithinPartitions(*order)))
+    # Two rows for each partition.
+    edges = found.filter("edge").select("id", "start", "head", "after", "before").coalesce(1).sortWithinPartitions(*order)
+    return found.unionByName(stored(neighbours(edges))).filter("not edge").drop("edge")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages that occur more than once in the corpus.
 
@@ -138,22 +145,30 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     (exclusive), `n_words`, `class_id`, the smallest id of all documents that have
     the passage, and `class_word`, where it begins there. The copy in `class_id`
     has a row too. Passages that touch or overlap in a document stay apart if their
-    copies lie in different documents or places. Every
-    repeat of LEAST words or more is found, and none under HEAD words: both copies
-    keep a suffix at the same word of it, since which suffixes are kept depends on
-    the words around them alone. A span reaches, past what both copies keep, as far
-    as its sorted neighbours agree in one-byte codes of the surrounding words, so a
-    few words at its ends can be missing where copies differ close by, or be shared
-    with another copy than that in `class_id`. Sorted suffixes are dealt out by range, places
+    copies lie in different documents or places.
+
+    Every repeat of LEAST words or more is found whole: any LEAST words of it hold a
+    suffix that all copies keep, since which suffixes are kept depends on the words
+    around them alone. Sorted by the words after them and then by those before them,
+    suffixes stand beside the copy that agrees with them longest to either side. A
+    passage of LEAST words may be made up of two shorter ones that overlap and have
+    different copies. Surrounding words are compared by one-byte codes, so a span
+    can rarely be a word too long. Sorted suffixes are dealt out by range, places
     included, so a passage that millions of documents share is spread over tasks.
-    Null texts have no passages; rows with a null id are left out.
+
+    Null texts have no passages; rows with a null id are left out. Repeated rows are
+    copies of one another like any other documents, under one id.
     """
-    order = ["head", "after", "before", "id", "start"]
     kept = stored(suffixes(docs, id_col, text_col))
-    compared = stored(neighbours(kept.repartitionByRange(*order).sortWithinPartitions(*order)))
-    # Two rows for each partition: neighbours that the partitioning set apart.
-    edges = stored(neighbours(compared.filter("edge").select("id", "start", "head", "after", "before").coalesce(1).sortWithinPartitions(*order)))
-    spans = compared.unionByName(edges).filter("not edge").select("id", "start", "head", "first", "end")
+    onward = compared(kept, ["head", "after", "before", "id", "start"])
+    # A suffix that was matched at an edge too comes twice; it must not count as its own copy.
+    backward = compared(onward.drop("first", "end").distinct(), ["head", "before", "after", "id", "start"])
+    spans = stored(
+        onward.unionByName(backward)
+        .groupBy("id", "start", "head")
+        .agg(F.min("first").alias("first"), F.max("end").alias("end"))
+        .filter(F.col("end") - F.col("first") >= LEAST)
+    )
     # Suffixes with equal heads are copies of one another.
     classes = stored(spans.groupBy("head").agg(F.min(F.struct("id", "start")).alias("least")))
     moved = F.col("least.start") - F.col("start")

@@ -211,6 +211,29 @@ def test_repeated_passages_are_found(spark, docs, empty):
     assert suffixes.repeated_passages(empty).count() == 0
 
 
+def test_passages_cover_all_repeats_of_fifty_words(spark):
+    """Copies cut out of one another at random, against every run of fifty words."""
+    draw = random.Random(5)
+    sources = [prose(700 + n, 150).split() for n in range(6)]
+    texts = {}
+    for n in range(60):
+        words = prose(800 + n, draw.randint(0, 30)).split()
+        for _ in range(3):
+            source, first = draw.choice(sources), draw.randint(0, 100)
+            words += source[first : first + draw.randint(20, 90)] + prose(draw.randint(10000, 99999), draw.randint(1, 9)).split()
+        texts[n] = words
+
+    def repeated(length):
+        runs = Counter(tuple(w[i : i + length]) for w in texts.values() for i in range(len(w) - length + 1))
+        return {(n, i + k) for n, w in texts.items() for i in range(len(w) - length + 1) if runs[tuple(w[i : i + length])] > 1 for k in range(length)}
+
+    rows = [(n, " ".join(w), "", "", 0, "") for n, w in texts.items()]
+    got = suffixes.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    covered = {(r["doc_id"], k) for r in got for k in range(r["first_word"], r["end_word"])}
+    assert repeated(50) <= covered and len(covered - repeated(suffixes.HEAD)) <= 0.01 * len(covered)
+    assert min(r["n_words"] for r in got) >= 50
+
+
 def test_adjoining_passages_keep_the_documents_of_each(spark):
     one, two = prose(78, 60), prose(79, 60)
     texts = {1: one, 5: two, 6: two, 9: f"{one} {two}"}
