@@ -1,10 +1,14 @@
 """Hard negatives for contrastive training, by Fagin's threshold algorithm.
 
-Vectors are cut into blocks. A block keeps, for each dimension, its rows sorted by
+Vectors are cut into blocks. A block has, for each dimension, its rows sorted by
 that component. An anchor goes down all lists at once, each from the end that its own
-component favours, and scores every row it meets. No row further down can score more
+component favours, and looks at every row it meets. No row further down can score more
 than the components at the current depth allow, so it stops once that is below the
 worst score it still needs.
+
+Blocks are dealt to a fixed number of stripes. Each part of the anchors meets each stripe
+in one task, which keeps only the best of it: neither the copies of an anchor nor the
+candidates that it leaves grow with the number of blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +24,10 @@ from rankwise.llm.storage import stored
 
 SCALE = 256
 BLOCK = 4096
-ANCHORS = 1024
+ANCHORS = 4096
+STRIPES = 32
+# Anchors whose scores with a block are computed in one matrix product.
+TOGETHER = 256
 _DEPTH = 64
 _LONG = 2**63 - 1
 
@@ -42,7 +49,18 @@ def products(rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return np.array([max(-_LONG, min(_LONG, x)) for x in exact], np.int64)
 
 
-def descend(rows: np.ndarray, lists: np.ndarray, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+def score_lists(rows: np.ndarray, anchors: np.ndarray) -> Iterator[np.ndarray]:
+    """For each anchor its products with all `rows`."""
+    largest = np.abs(rows).max(initial=0)
+    for start in range(0, len(anchors), TOGETHER):
+        part = anchors[start : start + TOGETHER]
+        if largest * np.abs(part).sum(1).max() < 2**53:
+            yield from (part @ rows.T).astype(np.int64)
+        else:
+            yield from (products(rows, anchor) for anchor in part)
+
+
+def descend(rows: np.ndarray, lists: np.ndarray, anchor: np.ndarray, scores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Walk down the sorted `lists` (one for each dimension, ascending) of `rows`.
 
     Each step gives the rows met for the first time, their scores, and the most
@@ -62,7 +80,7 @@ def descend(rows: np.ndarray, lists: np.ndarray, anchor: np.ndarray) -> Iterator
         unseen[new] = False
         most = int(products(rows[lists[up, count - depth], up][None], anchor[up])[0])
         most += int(products(rows[lists[down, depth - 1], down][None], anchor[down])[0])
-        yield new, products(rows[new], anchor), most if unseen.any() else -np.inf
+        yield new, scores[new], most if unseen.any() else -np.inf
 
 
 def best(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
@@ -78,24 +96,27 @@ def best(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
 class Block:
     """Rows of one block with their sorted lists."""
 
-    def __init__(self, ids, labels, rows: np.ndarray, lists: np.ndarray):
-        self.ids, self.labels, self.rows, self.lists = np.asarray(ids, np.int64), np.asarray(labels), rows, lists
+    def __init__(self, ids, labels, rows: np.ndarray):
+        self.ids, self.labels, self.rows = np.asarray(ids, np.int64), np.asarray(labels), rows
+        self.lists = np.argsort(rows, axis=0, kind="stable").T
         self.same: dict = {}
 
-    def of_label(self, label) -> Block:
-        """The rows of one label, with lists of their own."""
+    def of_label(self, label) -> tuple[np.ndarray, Block]:
+        """Which rows have one label, and these with lists of their own."""
         if label not in self.same:
             held = self.labels == label
-            rows = self.rows[held]
-            self.same[label] = Block(self.ids[held], self.labels[held], rows, np.argsort(rows, axis=0, kind="stable").T)
+            self.same[label] = held, Block(self.ids[held], self.labels[held], self.rows[held])
         return self.same[label]
 
-    def search(self, anchor: np.ndarray, ranges: list[tuple[int, int]], count: int, left_out: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each range of scores (both ends included), the `count` best rows in it and their scores."""
+    def search(self, anchor: np.ndarray, of_rows: np.ndarray, ranges: list[tuple[int, int]], count: int, left_out: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each range of scores (both ends included), the `count` best rows in it and their scores.
+
+        `of_rows` holds the score of every row.
+        """
         places, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         found = [(places, scores)] * len(ranges)
         open_ranges = set(range(len(ranges)))
-        for new, of_new, most in descend(self.rows, self.lists, anchor):
+        for new, of_new, most in descend(self.rows, self.lists, anchor, of_rows):
             held = ~left_out[new]
             places, scores = np.concatenate([places, new[held]]), np.concatenate([scores, of_new[held]])
             for n in list(open_ranges):
@@ -111,7 +132,7 @@ class Block:
 
 
 def in_blocks(rows: DataFrame, count: int) -> DataFrame:
-    """`rows` (`id`, `label`, `vector`) in `count` blocks with their sorted lists, one row for each."""
+    """`rows` (`id`, `label`, `vector`) in `count` blocks, one row for each."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         if group["id"].duplicated().any():
@@ -119,49 +140,54 @@ def in_blocks(rows: DataFrame, count: int) -> DataFrame:
             group = group.iloc[order].drop_duplicates("id")
         rows = whole(list(group["vector"]), max(map(len, group["vector"])))
         small = np.abs(rows).max(initial=0) < 2**24
-        lists = np.argsort(rows, axis=0, kind="stable").T.astype("<i4")
-        packed = [(group["block"].iat[0], list(group["id"]), list(group["label"]), rows.shape[1], rows.astype("<f4" if small else "<f8").tobytes(), lists.tobytes())]
-        return pd.DataFrame(packed, columns=["block", "ids", "labels", "width", "rows", "lists"])
+        packed = [(group["block"].iat[0], list(group["id"]), list(group["label"]), rows.shape[1], rows.astype("<f4" if small else "<f8").tobytes())]
+        return pd.DataFrame(packed, columns=["block", "ids", "labels", "width", "rows"])
 
-    schema = f"block int, ids array<long>, labels array<{dict(rows.dtypes)['label']}>, width int, rows binary, lists binary"
+    schema = f"block int, ids array<long>, labels array<{dict(rows.dtypes)['label']}>, width int, rows binary"
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
     return stored(dealt.repartition(count, "block").groupBy("block").applyInPandas(pack, schema))
 
 
 def searched(blocks: DataFrame, count: int, anchors: DataFrame, parts: int, most: int, low: int | None, high: int | None) -> DataFrame:
-    """The candidates of every anchor in every block: `anchor`, `positive_score`, `other` and `score`.
+    """The `most` best candidates of every anchor: `anchor`, `positive_score`, `other`, `score` and `rank`.
 
     `anchors` has `id`, `label`, `vector` and `scores`. Without `low` and `high`,
     rows of the anchor's label are searched; with them, those of other labels
     whose score lies between these percentages of each of `scores`.
     """
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                size, found = len(row.ids), []
-                kind = "<f4" if len(row.rows) == 4 * size * row.width else "<f8"
-                rows = np.frombuffer(row.rows, kind).reshape(size, row.width).astype(np.float64)
-                block = Block(row.ids, row.labels, rows, np.frombuffer(row.lists, "<i4").reshape(row.width, size))
-                for one in row.anchors:
-                    anchor = whole([one["vector"][: row.width]], row.width)[0]
-                    if low is None:
-                        part, bounds, ranges = block.of_label(one["label"]), [0], [(-_LONG, _LONG)]
-                        left_out = part.ids == one["id"]
-                    else:
-                        part, bounds = block, [int(s) for s in one["scores"]]
-                        ranges = [(-(-low * s // 100), high * s // 100) for s in bounds]
-                        left_out = part.labels == one["label"]
-                    for bound, (ids, scores) in zip(bounds, part.search(anchor, ranges, most, left_out)):
-                        found.append(pd.DataFrame({"anchor": one["id"], "positive_score": bound, "other": ids, "score": scores}))
-                yield pd.concat(found) if found else pd.DataFrame(columns=["anchor", "positive_score", "other", "score"]).astype("int64")
-
-    group = anchors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).groupBy("part")
-    asked = group.agg(F.collect_list(F.struct("id", "label", "vector", "scores")).alias("anchors"))
-    # Each part of the anchors meets each block once, under a key of the two.
-    to_parts = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    to_blocks = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    found = to_parts.join(to_blocks, ["block", "part"]).mapInPandas(search, "anchor long, positive_score long, other long, score long")
+    columns = ["anchor", "positive_score", "other", "score"]
+
+    def search(asked: pd.DataFrame, stripe: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for row in stripe.itertuples():
+            size = len(row.ids)
+            kind = "<f4" if len(row.rows) == 4 * size * row.width else "<f8"
+            rows = np.frombuffer(row.rows, kind).reshape(size, row.width).astype(np.float64)
+            block = Block(row.ids, row.labels, rows)
+            vectors = whole([v[: row.width] for v in asked["vector"]], row.width)
+            for one, anchor, all_scores in zip(asked.itertuples(), vectors, score_lists(rows, vectors)):
+                if low is None:
+                    held, part = block.of_label(one.label)
+                    all_scores, bounds, ranges = all_scores[held], [0], [(-_LONG, _LONG)]
+                    left_out = part.ids == one.id
+                else:
+                    part, bounds = block, [int(s) for s in one.scores]
+                    ranges = [(-(-low * s // 100), high * s // 100) for s in bounds]
+                    left_out = part.labels == one.label
+                found += [(one.id, bound, *best) for bound, best in zip(bounds, part.search(anchor, all_scores, ranges, most, left_out))]
+        if not found:
+            return pd.DataFrame(columns=columns).astype("int64")
+        ids, bounds, others, scores = zip(*found)
+        sizes = [len(o) for o in others]
+        table = pd.DataFrame(dict(zip(columns, (np.repeat(ids, sizes), np.repeat(bounds, sizes), np.concatenate(others), np.concatenate(scores)))))
+        return table.sort_values(["score", "other"], ascending=[False, True]).groupby(columns[:2]).head(most)
+
+    stripes, cell = min(count, STRIPES), ["part", "stripe"]
+    asked = anchors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).withColumn(
+        "stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+    held = blocks.withColumn("stripe", F.col("block") % stripes).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked, held = (side.repartition(parts * stripes, *cell).groupBy(*cell) for side in (asked, held))
+    found = asked.cogroup(held).applyInPandas(search, "anchor long, positive_score long, other long, score long")
     order = Window.partitionBy("anchor", "positive_score").orderBy(F.desc("score"), "other")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
 

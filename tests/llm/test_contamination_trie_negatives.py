@@ -117,3 +117,16 @@ def test_hard_negatives_equal_a_full_ranking(spark, monkeypatch, scale):
             want |= {(a, p, n + 1, i, score[p], score[i]) for n, i in enumerate(near[:10])}
     assert got == want and len(want) > 100
     assert hard_negatives.hard_negatives(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_anchors_and_candidates_do_not_grow_with_the_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK", 4)
+    draw = np.random.default_rng(3)
+    rows = [(n, n % 2, draw.normal(0, 1, 3).tolist()) for n in range(400)]
+    df = spark.createDataFrame(rows, "id long, label int, vector array<double>")
+    blocks = hard_negatives.in_blocks(df, 100)
+    anchors = df.where("id < 5").withColumn("scores", F.array().cast("array<long>"))
+    found = hard_negatives.searched(blocks, 100, anchors, 1, 5, None, None)
+    plan = found._jdf.queryExecution().toString()
+    assert "Broadcast" not in plan and hard_negatives.STRIPES < 100
+    assert found.count() == 25
