@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.operators.conform import TRIMMED, canonical_names, keep_first, read_values, silver_order
+from rankwise.operators.conform import TRIMMED, canonical_names, keep_first, latest_first, read_values, silver_order
 from rankwise.operators.curation import PARSED, parse_replies
 from rankwise.plans.common import CLEANED_ROWS_SQL, RAW_UNIFIED_SQL, table_folder
 from rankwise.plans.curation import PARSED_REPLIES_SQL
@@ -131,7 +131,7 @@ def landing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_rows(rows: DataFrame, name: str = S.entity) -> DataFrame:
     """One row per name and year: the latest landed, ties broken by the conforming order."""
-    order = [-F.unix_micros("landed_at"), *silver_order()]
+    order = [latest_first(), *silver_order()]
     return keep_first(rows, [name, S.period], order, [S.rank, *S.measures, "landed_at"])
 
 
