@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from rankwise.operators import agreement
 from rankwise.operators.agreement import rank_order_agreement
 
 
@@ -26,3 +27,13 @@ def test_agreement_equals_comparing_all_pairs(spark, block):
         assert (n, agreeing, opposed) == (len(both), same, opposite)
         assert tau == (pytest.approx((same - opposite) / (p * q) ** 0.5) if p and q else None)
     assert not got
+
+
+def test_a_block_holds_many_areas(spark, monkeypatch):
+    sizes, split = [], agreement.F.percentile_approx
+    monkeypatch.setattr(agreement.F, "percentile_approx", lambda c, shares: sizes.append(len(shares)) or split(c, shares))
+    ids = spark.range(20_000).selectExpr("concat('c', id) as country", "cast(id as int) as happiness_rank")
+    panel = ids.selectExpr("2015 as year", "*").unionByName(ids.selectExpr("2016 as year", "country", "20000 - happiness_rank as happiness_rank"))
+    row = agreement.rank_order_agreement(panel).first()
+    assert (row["n_countries"], row["n_agreeing"], row["n_opposed"], row["tau"]) == (20_000, 0, 199_990_000, -1.0)
+    assert max(sizes) == 1
