@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rankwise.operators.fit import expected_scores
 from rankwise.operators.similar_names import similar_names
@@ -29,6 +30,12 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_names_that_share_only_a_third_are_not_measured(spark, monkeypatch):
+    monkeypatch.setattr(F, "levenshtein", lambda a, b, most: F.lit(0))  # so that every measured pair is returned
+    left, right = (spark.createDataFrame([(n,) for n in names], "country string") for names in (["abcdefghijkl"], ["abcdxxxxxxxx", "abcdefghijkx"]))
+    assert [r["candidate"] for r in similar_names(left, right, "country").collect()] == ["abcdefghijkx"]
+
+
 def test_expected_scores_equal_a_direct_fit(spark):
     rng = np.random.default_rng(3)
     rows = []
