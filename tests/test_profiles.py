@@ -11,6 +11,7 @@ import pytest
 from rankwise.operators.fit import factor_importance
 from rankwise.operators.grouping import entity_profiles, profile_groups
 from rankwise.operators.mentions import mentions
+from rankwise.operators import neighbours
 from rankwise.operators.neighbours import similar_entities
 from rankwise.spec import DEFAULT_SPEC as S
 
@@ -47,6 +48,19 @@ def test_similar_entities_equal_a_comparison_of_all_pairs(spark, box):
     assert np.allclose([got[k][1] for k in want], [want[k][1] for k in want])
 
 
+def test_a_large_box_is_searched_without_comparing_all_its_profiles(monkeypatch):
+    rng, compared, whole = np.random.default_rng(6), [], neighbours.closest
+    points = rng.integers(0, 2000, (20_000, 6)).astype(float)
+    asked = points[:400]
+    monkeypatch.setattr(neighbours, "closest", lambda a, p, k: compared.append(len(a) * len(p)) or whole(a, p, k))
+    got = neighbours.closest_by_leaves(asked, points, 6)
+    want = whole(asked, points, 6)
+    assert all(np.array_equal(g, w) for g, w in zip(got, want))
+    compared.clear()
+    neighbours.closest_by_leaves(points, points, 6)
+    assert sum(compared) < len(points) ** 2 / 3
+
+
 def test_profile_groups_are_nearest_to_their_own_centre(spark):
     rng = np.random.default_rng(2)
     factors = rng.integers(0, 2000, (60, 6)) / 1000
