@@ -159,3 +159,21 @@ def test_reports_follow_deliveries_over_several_runs(spark, odd_dir, tmp_path):
     held = sorted(map(str, stored.collect()))
     upkeep.update_reports(catalog, name, stored.where("year = 2016").drop("batch"), after[2016], {})
     assert sorted(map(str, spark.table(table).collect())) == held
+
+
+def test_one_pass_gives_the_last_delivery_before_every_cutoff(spark):
+    from rankwise.plans.snapshots import delivered_before
+    draw, start = random.Random(2), dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    landed = {(draw.choice("abcdefgh"), draw.choice([2015, 2016]), draw.randrange(100)): rank for rank in range(1, 60)}
+    factors = [S.score, *S.factors]
+    rows = [(c, y, rank, *[0.5] * len(factors), start + dt.timedelta(days=day)) for (c, y, day), rank in landed.items()]
+    schema = "country string, year int, happiness_rank int, " + ", ".join(f"{f} double" for f in factors) + ", landed_at timestamp"
+    days = [0, 20, 50, 99]
+    found = delivered_before(spark.createDataFrame(rows, schema), [start + dt.timedelta(days=d) for d in days]).collect()
+    for i, day in enumerate(days):
+        want = {}
+        for (c, y, at), rank in sorted(landed.items(), key=lambda x: x[0][2]):
+            if at < day:
+                want[c, y] = rank
+        got = {(r.country, r.year): next((r[f"before_{j}"].happiness_rank for j in range(i, -1, -1) if r[f"before_{j}"]), None) for r in found}
+        assert {k: v for k, v in got.items() if v} == want
