@@ -197,3 +197,16 @@ def test_streamed_tables_are_named_and_follow_the_sink_log(spark, only_2015):
     assert "MetadataLogFileIndex" in rows._jdf.queryExecution().executedPlan().toString()
     replies = TableFolder(spark, only_2015).read("model_replies").count()
     assert spark.table(f"streams.replies_parsed_{token}").count() + spark.table(f"streams.reply_quarantine_{token}").count() == replies
+
+
+def test_partitions_grow_with_the_input_and_the_session_keeps_its_number(spark):
+    from rankwise.session import PARTITION_BYTES, enough_partitions
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with enough_partitions(spark, 500 * PARTITION_BYTES + 1):
+        assert spark.conf.get(name) == "501"
+    with enough_partitions(spark, 10), pytest.raises(ValueError):
+        assert spark.conf.get(name) == before
+        with enough_partitions(spark, 600 * PARTITION_BYTES):
+            raise ValueError
+    assert spark.conf.get(name) == before
