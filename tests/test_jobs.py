@@ -210,3 +210,20 @@ def test_partitions_grow_with_the_input_and_the_session_keeps_its_number(spark):
         with enough_partitions(spark, 600 * PARTITION_BYTES):
             raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_results_over_the_landing_rows_are_stored_in_enough_partitions(spark, only_2015, monkeypatch):
+    from rankwise import session
+    from rankwise.plans import curation, revisions
+    from rankwise.sources.catalog import LayeredCatalog
+    used, publish = {}, LayeredCatalog.publish
+
+    def watched(self, df, layer, name, *rest, **more):
+        used[name.rsplit("_", 1)[0]] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return publish(self, df, layer, name, *rest, **more)
+
+    monkeypatch.setattr(session, "PARTITION_BYTES", 500)
+    monkeypatch.setattr(LayeredCatalog, "publish", watched)
+    curation.insight_areas(spark, only_2015)
+    revisions.picks_at_request(spark, only_2015)
+    assert {name for name, n in used.items() if n > 8} >= {"panel", "latest_panel", "deliveries", "insight_areas", "picks_at_request"}
