@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rankwise.operators.as_of import as_of
+from rankwise.operators.as_of import as_of, rows_of
 from rankwise.operators.reports import avg_score_per_period
 from rankwise.plans import curation, model_curation, region_refresh
 from rankwise.session import source_token
@@ -134,6 +134,23 @@ def test_as_of_equals_looking_up_each_request(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_rows_of_a_frequent_key_are_spread_over_tasks(spark):
+    history = spark.range(1000).selectExpr("if(id < 900, 'often', concat('k', id)) as k", "timestamp_seconds(id) as since", "id")
+    wanted = spark.createDataFrame([("often",), ("often",), ("k950",), ("none",)], "k string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = rows_of(history, wanted, "k", "since").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.id for r in rows) == [*range(900), 950]
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 600
+
+
 def test_reports_follow_deliveries_over_several_runs(spark, odd_dir, tmp_path):
     folder = TableFolder(spark, odd_dir)
     for name in ("name_variants", "layout_columns"):
