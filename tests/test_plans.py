@@ -26,9 +26,9 @@ def test_no_python_evaluation_outside_model_calls(spark, sf_small):
 def test_panel_reduces_rows_before_the_name_lookup(spark, sf_small):
     plan = plan_of(panel_from_landing(spark, sf_small))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^,]+),", plan)
-    assert len(exchanges) == 2, plan
-    assert exchanges[0].startswith("country") and exchanges[1].startswith("trimmed_name"), exchanges
-    assert plan.count("partial_min") == 2
+    # The per-name shuffle and the list of spellings stand in both parts of the union; only spelled names are shuffled by country.
+    assert [e.split("#")[0] for e in exchanges] == ["trimmed_name", "trimmed_name", "country", "trimmed_name", "trimmed_name"], plan
+    assert plan.count("partial_min") == 3
     # The lookup join's streamed side is the per-name aggregate, not the scan.
     join = plan[plan.index("HashJoin"):]
     assert join.index("SortAggregate") < join.index("Scan parquet"), plan
